@@ -41,6 +41,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (for tools that need one, such as embedded Derby)."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it with a short plan."""
     checkpoint_root(df.sparkSession)
