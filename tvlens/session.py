@@ -47,6 +47,12 @@ def local_path(path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and return it with a short plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The result's plan is a plain file scan: iterative jobs keep a constant-size plan however
+    many rounds they run, and a lost executor recomputes from the written table, not from the
+    start of the job.
+    """
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
