@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 _MARKS = r"\p{M}+"
 # Java regex with Unicode classes: a run of white space (the Unicode White_Space property).
 _WHITE_SPACE = r"(?U)\s+"
+# The Unicode White_Space characters, for the plain-Python version.
+_PY_WHITE_SPACE = re.compile(
+    "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def _col(c: Column | str) -> Column:
@@ -54,4 +57,4 @@ def fold_text(s: str | None) -> str | None:
     s = unicodedata.normalize("NFD", s)
     s = "".join(ch for ch in s if not unicodedata.category(ch).startswith("M"))
     s = s.replace("đ", "d").replace("Đ", "d").lower()
-    return re.sub(r"\s+", " ", s).strip(" ")
+    return _PY_WHITE_SPACE.sub(" ", s).strip(" ")
