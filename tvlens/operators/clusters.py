@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvlens.operators.graph import connected_components
+from tvlens.session import cut_lineage
 
 MIN_TYPO_LENGTH = 5
 
@@ -24,17 +25,20 @@ def shared_device_groups(records: DataFrame) -> DataFrame:
     ``records`` has ``Contract`` and ``Mac``. Returns Contract, group_id (smallest contract of
     the group), group_size (contracts), boxes (distinct boxes of the group).
     """
-    pairs = (records.where(F.col("Contract").isNotNull() & F.col("Mac").isNotNull())
-             .select("Contract", F.lower("Mac").alias("box")).distinct())
-    edges = pairs.select(F.concat(F.lit("c:"), "Contract").alias("u"),
-                         F.concat(F.lit("m:"), "box").alias("v"))
-    comp = connected_components(edges)
+    pairs = cut_lineage(records.where(F.col("Contract").isNotNull() & F.col("Mac").isNotNull())
+                        .select("Contract", F.lower("Mac").alias("box")).distinct())
+    # Only boxes seen with two or more contracts link anything.
+    shared = pairs.groupBy("box").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("box")
+    edges = pairs.join(shared, "box").select(F.concat(F.lit("c:"), "Contract").alias("u"),
+                                             F.concat(F.lit("m:"), "box").alias("v"))
+    nodes = pairs.select(F.concat(F.lit("c:"), "Contract").alias("node")).distinct()
+    comp = connected_components(edges, nodes)
     contracts = (comp.where(F.col("node").startswith("c:"))
                  .select(F.expr("substring(node, 3)").alias("Contract"), "component"))
-    boxes = comp.where(F.col("node").startswith("m:"))
     per_group = contracts.groupBy("component").agg(
         F.min("Contract").alias("group_id"), F.count("*").alias("group_size"))
-    box_counts = boxes.groupBy("component").agg(F.count("*").alias("boxes"))
+    box_counts = (pairs.join(contracts, "Contract").groupBy("component")
+                  .agg(F.count_distinct("box").alias("boxes")))
     return (contracts.join(per_group, "component").join(box_counts, "component", "left")
             .select("Contract", "group_id", "group_size",
                     F.coalesce("boxes", F.lit(0)).cast("bigint").alias("boxes")))
@@ -65,8 +69,11 @@ def spelling_clusters(norms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Da
         F.col("keyword_norm").alias("deleted"))
     insertion = (dels.where(F.length("keyword_norm") > min_length).join(shorter, "deleted")
                  .select(node.alias("u"), F.concat(F.lit("n:"), F.col("deleted")).alias("v")))
-    edges = spacing.unionByName(substitution).unionByName(insertion)
-    comp = connected_components(edges)
+    keyed = spacing.unionByName(substitution)
+    # A key node held by a single norm links nothing.
+    shared_keys = keyed.groupBy("v").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("v")
+    edges = keyed.join(shared_keys, "v").select("u", "v").unionByName(insertion)
+    comp = connected_components(edges, norms.select(node.alias("node")))
     members = (comp.where(F.col("node").startswith("n:"))
                .select(F.expr("substring(node, 3)").alias("keyword_norm"), "component"))
     per = members.groupBy("component").agg(F.min("keyword_norm").alias("cluster_id"),

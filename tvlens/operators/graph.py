@@ -43,10 +43,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        same = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() == 0 and \
-            e.join(nxt, ["u", "v"], "left_anti").limit(1).count() == 0
+        diff = (nxt.withColumn("_new", F.lit(True))
+                .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                .where(F.col("_new").isNull() | F.col("_old").isNull()))
         e = nxt
-        if same:
+        if diff.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -25,8 +25,8 @@ def rejection_reason(invalid_contract: str = presets.INVALID_CONTRACT) -> Column
 
 
 def with_reason(views: DataFrame) -> DataFrame:
-    """Raw records with their rejection reason, one row per log_id."""
-    return views.withColumn("reason", rejection_reason()).dropDuplicates(["log_id"])
+    """Raw records with their rejection reason, one row per log_id (copies are identical rows)."""
+    return views.withColumn("reason", rejection_reason()).distinct()
 
 
 def usable_records(checked: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def reply_lines(replies: DataFrame) -> DataFrame:
 
     ``line_no`` is the line's 1-based position in its reply, counting dropped lines.
     """
-    answered = replies.where(F.col("reply").isNotNull()).dropDuplicates(["request_id"])
+    answered = replies.where(F.col("reply").isNotNull()).distinct()
     lines = answered.select("request_id", "batch_no", "attempt",
                             F.posexplode(reply_line_array(F.col("reply"))).alias("pos", "line"))
     return (lines.where(is_meaningful(F.col("line")))
@@ -91,7 +91,7 @@ def reply_coverage(replies: DataFrame) -> DataFrame:
 
     Exact text comparison after trimming spaces; computed with array set operations per row.
     """
-    answered = replies.where(F.col("reply").isNotNull()).dropDuplicates(["request_id"])
+    answered = replies.where(F.col("reply").isNotNull()).distinct()
     sent = F.array_distinct(F.filter(F.transform("keywords", lambda k: F.trim(k)),
                                      lambda k: k.isNotNull()))
     got = F.array_distinct(F.transform(accepted_labels(F.col("reply")), lambda p: p["keyword"]))

@@ -118,9 +118,13 @@ def monthly_search_summary(searches: DataFrame) -> DataFrame:
 
 
 def distinct_events(searches: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per search_id (copies are identical), keeping only ``cols``."""
+    """One row per search_id, keeping only ``cols``.
+
+    Copies of an event are identical rows, so a whole-row distinct is the same as one row per
+    id, and it plans as a hash aggregate.
+    """
     keep = ["search_id"] + [c for c in cols if c != "search_id"]
-    return searches.select(*keep).dropDuplicates(["search_id"])
+    return searches.select(*keep).distinct()
 
 
 def top_keywords_per_month(events: DataFrame, n: int = 20) -> DataFrame:

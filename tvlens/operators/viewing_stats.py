@@ -83,7 +83,7 @@ def late_view_rows(flat: DataFrame) -> DataFrame:
     late = (flat.where(F.col("received_at").isNotNull())
             .select("log_id", "file_date", lag.alias("lag_days"), "TotalDuration")
             .where(F.col("lag_days") >= 1)
-            .dropDuplicates(["log_id"]))
+            .distinct())
     return late.groupBy("file_date", "lag_days").agg(
         F.count("*").alias("records"), F.sum("TotalDuration").alias("duration"))
 

@@ -41,7 +41,12 @@ def select_periods(searches: DataFrame, periods: Mapping[str, str],
         if missing:
             raise FileNotFoundError(f"no search folder matches prefix(es) {', '.join(missing)}")
     period = _period_expr(folder, periods)
-    return searches.where(period.isNotNull()).withColumn("period", period)
+    any_prefix = None
+    for prefix in periods.values():
+        cond = folder.startswith(prefix)
+        any_prefix = cond if any_prefix is None else (any_prefix | cond)
+    # the plain OR of prefixes is pushed to the Parquet scan
+    return searches.where(any_prefix).withColumn("period", period)
 
 
 def read_period_folders(spark: SparkSession, root: str, periods: Mapping[str, str]) -> DataFrame:
