@@ -50,7 +50,7 @@ def select_periods(searches: DataFrame, periods: Mapping[str, str],
 
 
 def read_period_folders(spark: SparkSession, root: str, periods: Mapping[str, str]) -> DataFrame:
-    """Scan the Parquet day folders ``<root>/<prefix>*/`` of each period in one relation.
+    """Scan the files of the Parquet day folders ``<root>/<prefix>*/`` of each period.
 
     Adds ``folder`` (the day folder's name) and ``period``; plain files beside the folders are
     not matched by the glob.
@@ -62,7 +62,7 @@ def read_period_folders(spark: SparkSession, root: str, periods: Mapping[str, st
     frames = []
     for name, prefix in periods.items():
         try:
-            df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{prefix}*/")
+            df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{prefix}*/*")
             df.schema
         except AnalysisException as exc:
             raise FileNotFoundError(f"no search folder matches prefix {prefix} under {root}") from exc
