@@ -45,8 +45,18 @@ def shared_device_groups(records: DataFrame) -> DataFrame:
 
 
 def _deletions(norms: DataFrame, min_length: int) -> DataFrame:
-    """(keyword_norm, pos, deleted) for every code point position of norms of ``min_length``+."""
-    long_enough = norms.where(F.length("keyword_norm") >= min_length)
+    """(keyword_norm, pos, deleted) for every code point position of the norms that can have a
+    partner one edit away: another norm of the same length (a substitution) or a norm one code
+    point shorter (an insertion). Other norms, such as most very long pasted texts, have a
+    length of their own and need no keys; skipping them keeps the work linear for them.
+    """
+    with_len = norms.where(F.length("keyword_norm") >= min_length).withColumn("L", F.length("keyword_norm"))
+    # one row per distinct length: bounded by the longest norm, broadcast
+    lengths = with_len.groupBy("L").agg(F.count("*").alias("n"))
+    same = lengths.where(F.col("n") >= 2).select("L")
+    shorter = lengths.select((F.col("L") + 1).alias("L"))
+    useful = same.unionByName(shorter).distinct()
+    long_enough = with_len.join(F.broadcast(useful), "L", "left_semi").select("keyword_norm")
     exploded = long_enough.select("keyword_norm", F.explode(
         F.sequence(F.lit(1), F.length("keyword_norm"))).alias("pos"))
     return exploded.select("keyword_norm", "pos", F.expr(
