@@ -10,7 +10,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """Plain SQL (DuckDB dialect) stating what job ``name`` returns, when it can be stated in SQL.
 
     The SQL reads the tables as views named after them; it is used to check the Spark jobs.
@@ -19,6 +19,6 @@ def reference_sql(name: str) -> str | None:
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def result_sql_names() -> list[str]:
+    """Names of the jobs whose result is stated in SQL."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -11,6 +11,7 @@ from tvlens.plans import searching
 from tvlens.session import cut_lineage, local_path, new_work_dir
 from tvlens.sinks.files import write_csv
 from tvlens.sinks.jdbc import replace_table
+from tvlens.sinks.tables import path_exists
 from tvlens.sources.tables import read_table
 
 ENRICHED_TABLE = "customer_most_searched_categories"
@@ -186,7 +187,7 @@ def run_classification(spark: SparkSession, root: str, client_factory=classify.R
     only keywords still pending. Returns the replies of this run.
     """
     reply_log = reply_log or f"{new_work_dir(spark, 'reply-log')}/replies"
-    if not _exists(spark, reply_log):
+    if not path_exists(spark, reply_log):
         replies(spark, root).write.mode("overwrite").parquet(reply_log)
     logged = spark.read.schema(classify.REPLY_SCHEMA).parquet(reply_log)
     vocab = cut_lineage(vocabulary_frame(spark, root))
@@ -201,9 +202,3 @@ def run_classification(spark: SparkSession, root: str, client_factory=classify.R
 def model_keyword_classification(spark: SparkSession, root: str) -> DataFrame:
     """Send pending vocabulary keywords in batches of 100 to the (offline) model; log replies."""
     return run_classification(spark, root)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

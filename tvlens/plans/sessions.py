@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tvlens.operators import clusters, ingest, search
 from tvlens.operators import sessions as sessions_op
 from tvlens.session import new_work_dir
-from tvlens.sinks.files import replace_partitions, write_table
+from tvlens.sinks.files import replace_partitions
 from tvlens.sources.tables import read_table
 
 
@@ -65,6 +65,3 @@ def view_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     _, quarantine = run_view_ingest(spark, root)
     return spark.read.parquet(quarantine).select("log_id", "file_date", "reason")
 
-
-__all__ = ["search_sessions", "shared_device_groups", "keyword_spelling_clusters",
-           "view_log_ingest", "view_log_quarantine", "write_table"]
