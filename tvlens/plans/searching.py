@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tvlens import presets
@@ -12,6 +14,8 @@ from tvlens.sinks.files import write_csv, replace_partitions
 from tvlens.sources.search_folders import select_periods
 from tvlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def searches(spark: SparkSession, root: str) -> DataFrame:
     """The whole search log."""
@@ -39,19 +43,26 @@ def comparison_frame(spark: SparkSession, root: str) -> DataFrame:
     return search.compare_periods(period_searches(spark, root), list(presets.SEARCH_PERIODS))
 
 
-def run_search_comparison(spark: SparkSession, root: str, out_dir: str | None = None
-                          ) -> tuple[DataFrame, DataFrame, str]:
-    """Compute the comparison once, export it and its vocabulary as CSV.
+def run_search_comparison(spark: SparkSession, root: str, out_dir: str | None = None,
+                          newest_users_first: bool = False) -> tuple[DataFrame, DataFrame, str]:
+    """Compute the comparison once, export it and its vocabulary as CSV, and log their sizes.
 
     The comparison is materialised in the checkpoint folder before anything else reads it, so
-    the exported comparison, the vocabulary and every later job see the same rows.
+    the exported comparison, the vocabulary and every later job see the same rows. The row
+    counts are observed while the CSV files are written, without another pass.
+    ``newest_users_first`` sorts the exported comparison by user id, descending.
     Returns (comparison, vocabulary, output folder).
     """
     out_dir = out_dir or new_work_dir(spark, "search-comparison")
     comparison = cut_lineage(comparison_frame(spark, root))
-    write_csv(comparison, f"{out_dir}/comparison")
+    exported = comparison.orderBy(F.col("user_id").desc()) if newest_users_first else comparison
+    seen = Observation("comparison")
+    write_csv(exported.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir}/comparison")
     vocab = cut_lineage(search.vocabulary(comparison))
-    write_csv(vocab, f"{out_dir}/vocabulary")
+    seen_vocab = Observation("vocabulary")
+    write_csv(vocab.observe(seen_vocab, F.count(F.lit(1)).alias("rows")), f"{out_dir}/vocabulary")
+    log.info("search comparison: %s rows; vocabulary: %s keywords",
+             seen.get["rows"], seen_vocab.get["rows"])
     return comparison, vocab, out_dir
 
 
