@@ -42,13 +42,11 @@ def propagate_labels(members: DataFrame, seeds: DataFrame, max_rounds: int = 30)
         best = scores.groupBy("node").agg(
             F.min(F.struct((-F.col("w")).alias("neg"), F.col("category").alias("category")))
             .alias("b")).select("node", F.col("b.category").alias("new"))
-        nxt = (state.join(best, "node", "left")
-               .select("node", F.when(F.col("seed") | F.col("new").isNull(), F.col("category"))
-                       .otherwise(F.col("new")).alias("category"), "seed"))
-        nxt = cut_lineage(nxt)
-        changed = (nxt.alias("a").join(state.alias("b"), "node")
-                   .where(~F.col("a.category").eqNullSafe(F.col("b.category"))).limit(1).count())
-        state = nxt
-        if changed == 0:
+        new_category = F.when(F.col("seed") | F.col("new").isNull(), F.col("category")).otherwise(F.col("new"))
+        nxt = cut_lineage(state.join(best, "node", "left").select(
+            "node", new_category.alias("category"), "seed",
+            (~new_category.eqNullSafe(F.col("category"))).alias("changed")))
+        state = nxt.select("node", "category", "seed")
+        if nxt.where(F.col("changed")).limit(1).count() == 0:
             break
     return state
