@@ -108,16 +108,20 @@ def reply_coverage(replies: DataFrame) -> DataFrame:
 
 def lookup(df: DataFrame, key: Column, dictionary: DataFrame, out_col: str,
            dict_key: str = "keyword", value_col: str = "category",
-           broadcast_rows: int = 2_000_000) -> DataFrame:
+           broadcast_rows: int = 2_000_000, broadcast_bytes: int = 64 << 20) -> DataFrame:
     """Left lookup of ``value_col`` by ``key``; a miss or a null key gives null; rows preserved.
 
-    The dictionary is broadcast when its row count, checked here, is at most ``broadcast_rows``.
-    Otherwise rows with a null key skip the shuffle join, so they cannot pile up in the one
-    partition that null hashes to.
+    The dictionary is broadcast only when its row count and its text size, both measured here
+    in one aggregate, are at most ``broadcast_rows`` and ``broadcast_bytes``. Otherwise rows
+    with a null key skip the shuffle join, so they cannot pile up in the one partition that
+    null hashes to.
     """
     dim = dictionary.select(F.col(dict_key).alias("_lk"), F.col(value_col).alias(out_col))
     keyed = df.withColumn("_lk", key)
-    if dim.count() <= broadcast_rows:
+    size = dim.agg(F.count("*").alias("rows"), F.coalesce(F.sum(
+        F.coalesce(F.octet_length("_lk"), F.lit(0)) + F.coalesce(F.octet_length(out_col), F.lit(0))),
+        F.lit(0)).alias("bytes")).first()
+    if size["rows"] <= broadcast_rows and size["bytes"] <= broadcast_bytes:
         return keyed.join(F.broadcast(dim), "_lk", "left").drop("_lk")
     hit = keyed.where(F.col("_lk").isNotNull()).join(dim, "_lk", "left")
     miss = keyed.where(F.col("_lk").isNull()).withColumn(out_col, F.lit(None).cast("string"))
