@@ -47,3 +47,23 @@ def test_period_folders(spark, scratch_dir):
     assert got == [("July", "20220701", "c"), ("June", "20220601", "a"), ("June", "20220630", "b")]
     with pytest.raises(FileNotFoundError, match="202209"):
         read_period_folders(spark, scratch_dir, {"Sept": "202209"})
+
+
+def test_profile_from_daily_files(spark, scratch_dir):
+    from tvlens.plans.viewing import viewing_profile_from_files
+    from tvlens.sources.csv_files import read_csv
+    for d in range(1, 8):
+        # made-up viewing records for the test
+        write_day(scratch_dir, f"202204{d:02d}", [
+            {"_source": {"Contract": "C1", "Mac": "AA", "TotalDuration": d, "AppName": "CHANNEL"}},
+            {"_source": {"Contract": "C2", "Mac": "BB", "TotalDuration": 3, "AppName": "SPORT"}},
+            {"_source": {"Contract": "0", "Mac": "CC", "TotalDuration": 9, "AppName": "VOD"}}])
+    out = f"{scratch_dir}/export"
+    got = {r.Contract: tuple(r) for r in viewing_profile_from_files(
+        spark, scratch_dir, dt.date(2022, 4, 1), dt.date(2022, 4, 7), out).collect()}
+    assert got == {"C1": ("C1", None, None, None, None, 28, "Truyen Hinh", "Truyen Hinh", "High"),
+                   "C2": ("C2", None, None, 21, None, None, "The Thao", "The Thao", "High")}
+    assert read_csv(spark, out, "Contract string, a bigint, b bigint, c bigint, d bigint, e bigint, "
+                                "MostWatch string, Taste string, Active string").count() == 2
+    with pytest.raises(FileNotFoundError):
+        viewing_profile_from_files(spark, scratch_dir, dt.date(2022, 4, 1), dt.date(2022, 4, 8))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvlens.operators import profiles, viewing_stats
+from tvlens.sinks.files import write_csv
 from tvlens.sources.tables import read_table
-from tvlens.sources.view_files import select_view_days
+from tvlens.sources.view_files import read_daily_json, select_view_days
 
 # The month the profile covers.
 MONTH_START = dt.date(2022, 4, 1)
@@ -127,3 +128,17 @@ def viewing_half_month_shift(spark: SparkSession, root: str) -> DataFrame:
     """Favourite type in each half of the month and whether it changed."""
     valid = valid_views(spark, root, check_days=False)
     return viewing_stats.half_month_shift(valid, SECOND_HALF_START)
+
+
+def viewing_profile_from_files(spark: SparkSession, json_root: str, start: dt.date = MONTH_START,
+                               end: dt.date = MONTH_END, out_dir: str | None = None) -> DataFrame:
+    """The viewing profile straight from the daily JSON files ``<json_root>/yyyyMMdd.json``.
+
+    Every day of the range must have its file; with ``out_dir`` the profile is also exported
+    as header CSV there, replacing the previous export.
+    """
+    flat = read_daily_json(spark, json_root, start, end)
+    profile = profiles.viewing_profile(profiles.typed_views(flat), start, end)
+    if out_dir is not None:
+        write_csv(profile, out_dir)
+    return profile
