@@ -96,3 +96,10 @@ def contract_segments(profile: DataFrame, active_days: DataFrame, k: int = 4, se
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)
     out = model.transform(assembled)
     return out.select("Contract", F.col("segment").cast("int").alias("segment"), *names)
+
+
+def segment_profiles(segments: DataFrame) -> DataFrame:
+    """Per segment: contracts, mean share of each type and mean activity."""
+    feats = [c for c in segments.columns if c not in ("Contract", "segment")]
+    return segments.groupBy("segment").agg(
+        F.count("*").alias("contracts"), *[F.avg(c).alias("mean_" + c) for c in feats])

@@ -218,3 +218,18 @@ def heavy_keywords(searches: DataFrame, share: float = 0.01) -> DataFrame:
     per_norm = normed.groupBy("keyword_norm").agg(F.sum("n").alias("n"))
     return (per_norm.where(F.col("n") >= F.lit(share * total))
             .select("keyword_norm", F.col("n").cast("double").alias("searches_est")))
+
+
+def comparison_overlap(comparison: DataFrame, before: str = "June_Most_Search",
+                       after: str = "July_Most_Search") -> DataFrame:
+    """One row: users with a top keyword in both months, in only one, with the same keyword in
+    both, and the rows of the null user."""
+    a, b = F.col(before), F.col(after)
+    known = F.col("user_id").isNotNull()
+    # a month counts as present when its top keyword is not null
+    return comparison.agg(
+        F.count(F.when(known & a.isNotNull() & b.isNotNull(), 1)).alias("both"),
+        F.count(F.when(known & a.isNotNull() & b.isNull(), 1)).alias("first_only"),
+        F.count(F.when(known & a.isNull() & b.isNotNull(), 1)).alias("second_only"),
+        F.count(F.when(known & (a == b), 1)).alias("same_keyword"),
+        F.count(F.when(~known, 1)).alias("null_user_rows"))

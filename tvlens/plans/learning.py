@@ -82,3 +82,8 @@ def contract_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     days = valid.groupBy("Contract").agg(
         active_days_agg("file_date", viewing.MONTH_START, viewing.MONTH_END).alias("active_days"))
     return models.contract_segments(profile, days, k)
+
+
+def contract_segment_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Size, mean type shares and mean activity of each viewing segment, to name segments."""
+    return models.segment_profiles(contract_segments(spark, root, k))

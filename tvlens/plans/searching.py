@@ -146,3 +146,8 @@ def search_log_ingest(spark: SparkSession, root: str, table_dir: str | None = No
     replace_partitions(rows, table_dir, ["period"])
     back = spark.read.parquet(table_dir)
     return back.select("search_id", "period", "folder", "searched_at", "user_id", "keyword", "platform")
+
+
+def comparison_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many users searched in both months, in one only, or kept the same top keyword."""
+    return search.comparison_overlap(comparison_frame(spark, root))
