@@ -97,3 +97,17 @@ def test_genre_model_beats_majority_baseline(spark, scratch_dir):
     import json
     report = json.loads(spark.read.text(f"{scratch_dir}/holdout_report").first()[0])
     assert report["accuracy"] >= report["baseline"]
+
+
+def test_keyword_repair_stays_in_cluster(spark):
+    root = data_dir("sf0.01")
+    rows = learning.keyword_repair(spark, root).collect()
+    raw = {r[0] for r in exact("SELECT DISTINCT keyword FROM search_log WHERE keyword IS NOT NULL", root)}
+    assert len(rows) == len({r.keyword for r in rows})
+    assert {r.keyword for r in rows} <= raw
+    by_cluster = {}
+    for r in rows:
+        by_cluster.setdefault(r.cluster_id, set()).add(r.repaired)
+    assert all(len(v) == 1 for v in by_cluster.values())
+    spellings = {r.keyword.strip(" ") for r in rows}
+    assert all(r.repaired in spellings for r in rows)

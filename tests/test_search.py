@@ -37,3 +37,10 @@ def test_top_keyword_is_partial_aggregate(spark):
     plan = search.top_keyword(counts)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "partial_min" in plan
+
+
+def test_comparison_overlap(spark):
+    comp = search.compare_periods(searches(spark, ROWS))
+    row = search.comparison_overlap(comp).first()
+    # user 1 both months; users 2 and 5 June only (user 3's top keyword is null); user 4 July only
+    assert tuple(row) == (1, 2, 1, 0, 2)
