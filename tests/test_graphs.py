@@ -37,6 +37,23 @@ def test_components_match_union_find(spark):
     assert got == brute_components(edges, nodes)
 
 
+def test_components_on_star_shaped_and_chain_inputs(spark):
+    shapes = [
+        [(1, 2)],                                              # one edge, already a star
+        [(2, 1), (3, 1), (4, 1)],                              # a star around its smallest node
+        [(5, i) for i in (1, 2, 3, 4, 6, 7, 8)],               # a hub that is not the smallest
+        [(i + 1, i) for i in range(30)],                       # a chain, larger to smaller
+        [(i, i + 1) for i in range(40, 70)] + [(70, 40)],      # a ring
+        [(1, 1), (2, 3), (3, 2), (2, 3), (9, 9)],              # self loops and repeated edges
+    ]
+    for edges in shapes:
+        nodes = sorted({n for e in edges for n in e} | {100})  # 100 is isolated
+        df = spark.createDataFrame(edges, "u int, v int")
+        nd = spark.createDataFrame([(n,) for n in nodes], "node int")
+        got = {r.node: r.component for r in graph.connected_components(df, nd).collect()}
+        assert got == brute_components(edges, nodes), edges
+
+
 def test_device_groups(spark):
     rows = [("A", "aa01"), ("B", "AA01"), ("B", "bb02"), ("C", "BB02"), ("D", "dd04"), ("E", None),
             ("A", "aa01"), ("F", "ff06"), ("F", "ff07")]

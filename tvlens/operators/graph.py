@@ -6,6 +6,11 @@ O(log^2 n) rounds. Each round is two aggregations and two joins over the edge li
 list is checkpointed every round so the plan stays short and a lost executor recomputes one
 round, not the whole history. A node of huge degree is handled by partial aggregation (its
 minimum is one row per map task) and by the adaptive skew join on the edge side.
+
+The loop stops as soon as the edge list is a star forest: every edge runs from a leaf to a
+smaller centre, no leaf has two centres and no node is both a leaf and a centre. Such a list is
+a fixed point of both steps, so testing its shape, one aggregation over the new list alone, ends
+the loop a round earlier than comparing each round with the one before.
 """
 
 from __future__ import annotations
@@ -32,6 +37,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge (u, v), u > v, joins a leaf u to its only centre v, no centre a leaf.
+
+    One aggregation per node with map-side combine, so a centre with millions of leaves costs one
+    partial row per map task.
+    """
+    roles = (edges.select(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("leaf"),
+                                       F.lit(1).alias("centre"))))
+    per_node = roles.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    bad = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("centre") == 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                          max_rounds: int = 100) -> DataFrame:
     """Component of every node: its smallest node (in the column's ordering).
@@ -39,16 +58,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     ``edges`` has columns ``u`` and ``v`` of one orderable type; ``nodes`` (column ``node``)
     adds isolated nodes. Returns ``node``, ``component``.
     """
+    # Oriented larger to smaller, the orientation of a star's edges (both steps symmetrise).
     e = cut_lineage(edges.where(F.col("u") != F.col("v"))
-                    .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+                    .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        diff = (nxt.withColumn("_new", F.lit(True))
-                .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-                .where(F.col("_new").isNull() | F.col("_old").isNull()))
-        e = nxt
-        if diff.limit(1).count() == 0:
+        if _is_star_forest(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every edge is (node, centre) with centre < node.
