@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.llm import language, mixing, pii, urls, warc
+from tvlens.llm import bagminhash, fingerprints, language, mixing, packing, pii, urls, warc
 from tvlens.session import cut_lineage, new_work_dir
 
 
@@ -67,3 +69,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     network = language.train_on(docs.where(~held_out).select("text", "lang"))
     named = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), network).alias("is"))
     return named.select("doc_id", "held_out", F.col("is.lang").alias("lang_pred"), "is.score")
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Pack every document into sequences of 2,048 tokens and list the pieces with a checksum of their ids.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, root, "documents").select("doc_id", "text"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-equal texts that each document belongs to, named by its smallest id."""
+    return bagminhash.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How far the fingerprint of each document moves when half of its text is replaced."""
+    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.edit_report(_table(spark, root, "documents").select("doc_id", "text"), parts)
