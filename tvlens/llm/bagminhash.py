@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlens.llm.linking import near_classes
-from tvlens.llm.words import SHINGLE, chunks, mix64, shingles
+from tvlens.llm.words import chunks, mix64, shingles
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Points drawn at once, in all and for one process.
+POINTS, MOST_POINTS = 1 << 16, 64
 
 
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * ROWS) -> np.ndarray:
@@ -38,14 +40,19 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], size: int = BANDS * RO
     registers = np.full((len(bags), size), np.inf)
     flat = registers.reshape(-1)
     while len(bag):
-        state = state + STEP
-        draw = mix64(state)
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / rate
+        # Few processes are left for short texts, which need many points: these are drawn together.
+        n = min(MOST_POINTS, max(1, POINTS // len(bag)))
+        draw = mix64(state[:, None] + np.arange(1, n + 1, dtype=np.uint64) * STEP)
+        state = state + np.array([n], np.uint64) * STEP
+        waits = -np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / rate[:, None]
+        waits[:, 0] += time
+        times = np.cumsum(waits, axis=1)
         other = mix64(draw ^ STEP)
-        weight = (other >> np.uint64(32)) % rate.astype(np.uint64)
-        counted = weight.astype(np.int64) < above
-        at = bag * size + (other & np.uint64(0xFFFFFFFF)).astype(np.int64) % size
-        np.minimum.at(flat, at[counted], time[counted])
+        weight = (other >> np.uint64(32)) & (rate.astype(np.uint64) - np.uint64(1))[:, None]
+        at = bag[:, None] * size + ((other & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(np.int64)
+        counted = weight.astype(np.int64) < above[:, None]
+        np.minimum.at(flat, at[counted], times[counted])
+        time = times[:, -1]
         open_ = time < registers.max(axis=1)[bag]
         state, bag, above, time, rate = state[open_], bag[open_], above[open_], time[open_], rate[open_]
     return registers
@@ -106,6 +113,3 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     with a probability of 0.9999. See ``near_classes`` for nulls, empty texts and copies.
     """
     return near_classes(docs, bag_bands, bag_likeness, similarity)
-
-
-__all__ = ["SHINGLE", "near_duplicates", "signatures", "weighted_jaccard"]

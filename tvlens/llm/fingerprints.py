@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlens.llm.linking import near_classes
-from tvlens.llm.words import WORD, chunks, hash_words, mix64, shingles
+from tvlens.llm.words import chunks, hash_words, mix64, shingles
 
 PERMUTATIONS, BANDS = 128, 25
 SIMILARITY = 0.8
@@ -45,7 +45,7 @@ def short(least: np.ndarray) -> np.ndarray:
 
 def fingerprint(text: str) -> np.ndarray:
     """The fingerprint of one text as an array."""
-    return short(minhash(hash_words(WORD.findall(text))))
+    return short(minhash(hash_words(text)))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -76,7 +76,7 @@ def jaccard(a: Column, b: Column) -> Column:
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for one, other in zip(left, right, strict=True):
-            x, y = (np.unique(shingles(hash_words(WORD.findall(t)))) for t in (one, other))
+            x, y = (np.unique(shingles(hash_words(t))) for t in (one, other))
             shared = len(np.intersect1d(x, y, assume_unique=True))
             out.append(shared / (len(x) + len(y) - shared) if len(x) + len(y) else 1.0)
         return pd.Series(out, dtype="float64")

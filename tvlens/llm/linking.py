@@ -3,7 +3,8 @@
 Exact copies are put together first and only one of each text goes on. Documents that share a band
 key are compared with the smallest id among them, not with each other, so a group of any size gives
 as many pairs as it has members. Members that the comparison finds unlike stay behind and are
-compared with the smallest of the rest, until every member of every band has met its like or led.
+compared with several of the rest, eight times as many in every round, until each member of each
+band has met its like or all the others.
 Links that the measure confirms are joined into classes.
 """
 
@@ -12,19 +13,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tvlens.operators.graph import connected_components
 from tvlens.session import cut_lineage
 
+MORE_LEADERS = 8
 
-def leaders(members: DataFrame) -> DataFrame:
-    """``key``, ``id`` and the smallest id of the key as ``leader``, for keys with two or more ids."""
+
+def with_leaders(members: DataFrame, n: int) -> DataFrame:
+    """Adds to the ids of each key its ``n`` smallest ids as ``leader``, one row for each that is smaller."""
+    if n == 1:
+        first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.first("band").alias("band"))
+                 .where("leader < last").select("key", "band", "leader"))
+    else:
+        place = F.row_number().over(W.partitionBy("key").orderBy("id"))
+        first = members.withColumn("place", place).where(F.col("place") <= n).select("key", "band", F.col("id").alias("leader"))
     # Joined on a second column too, which exchanges both sides anew: adaptive execution can then
     # split the partition of a key that very many documents share.
-    first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.first("band").alias("band"))
-             .where("leader < last").select("key", "band", "leader"))
-    return members.join(first, ["key", "band"]).where("id > leader")
+    return members.join(first, ["key", "band"]).where("id > leader").select("key", "band", "id", "leader")
 
 
 def check(pairs: DataFrame, texts: DataFrame, likeness: Callable[[Column, Column], Column], least: float) -> DataFrame:
@@ -44,17 +52,19 @@ def near_classes(docs: DataFrame, bands: Callable[[Column], Column], likeness: C
     text = F.coalesce("text", F.lit(""))
     signed = cut_lineage(docs.select(F.col("doc_id").alias("id"), F.md5(text).alias("copy"), bands(text).alias("bands")))
     first = cut_lineage(signed.groupBy("copy").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")))
-    members = cut_lineage(leaders(first.select("id", F.posexplode("bands").alias("band", "key"))))
+    members = first.select("id", F.posexplode("bands").alias("band", "key"))
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-    links = None
-    while not members.isEmpty():
-        pairs = members.select("leader", "id").distinct()
+    links, n = None, 1
+    while not (met := cut_lineage(with_leaders(members, n))).isEmpty():
+        pairs = met.select("leader", "id").distinct()
         if links is not None:
-            pairs = pairs.join(links.select("leader", "id"), ["leader", "id"], "left_anti")
+            pairs = pairs.join(links, ["leader", "id"], "left_anti")
         alike = cut_lineage(check(pairs, texts, likeness, least))
         links = alike if links is None else links.unionByName(alike)
-        unlike = members.join(links, ["leader", "id"], "left_anti")
-        members = cut_lineage(leaders(unlike.select("id", "band", "key")))
+        done = (met.join(links, ["leader", "id"], "left_semi").select("key", "id")
+                .unionByName(met.select("key", F.col("leader").alias("id"))).distinct())
+        members = met.select("key", "band", "id").distinct().join(done, ["key", "id"], "left_anti")
+        n *= MORE_LEADERS
     if links is None:
         joined = first.select("copy", F.col("id").alias("class_id"))
     else:

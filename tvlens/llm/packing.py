@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvlens.llm.words import WORD, mix64
+from tvlens.llm.words import find_words, joined, mix64
 from tvlens.session import cut_lineage
 
 DIMS, BITS, FEATURES = 3, 20, 4096
-#: Characters tokenized at once, a bound on a task's memory; a longer text is taken whole.
-CHUNK_CHARS = 2_000_000
+#: Words whose tokens a worker remembers, a bound on its memory.
+MOST_WORDS = 1_000_000
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -64,10 +66,10 @@ def places(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class CachedTokenizer:
-    """Token ids of texts, tokenizing each distinct word of a chunk once.
+    """Token ids of texts, tokenizing a word only when it is first met.
 
     Right for tokenizers that drop white space and never join words, as those do that end words
-    with a mark; special tokens are added nowhere.
+    with a mark; special tokens are added nowhere. What is known starts anew after ``MOST_WORDS``.
     """
 
     def __init__(self, path: str):
@@ -75,21 +77,44 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and where each text ends in it."""
-        words, ends = [], []
-        for text in texts:
-            words += WORD.findall(text)
-            ends.append(len(words))
-        codes, distinct = pd.factorize(np.array(words, dtype=object))
-        coded = [e.ids for e in self.tokenizer.encode_batch(list(distinct), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
-        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-        after = np.cumsum(lengths)
-        within = np.arange(int(lengths.sum())) - np.repeat(after - lengths, lengths)
-        return flat[np.repeat(starts, lengths) + within], np.concatenate([[0], after])[ends]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all words."""
+        self.slots: dict[int, int] = {}
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str], hashes: list[int]) -> None:
+        """Tokenize words that are new."""
+        coded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(c) for c in coded], dtype=np.int64)])
+
+    def encode(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a chunk in one array, and where each text ends in it."""
+        begins, ends, hashes = find_words(data)
+        codes, distinct = pd.factorize(hashes)
+        if len(self.slots) > MOST_WORDS:
+            self.forget()
+        known = list(map(self.slots.get, keys := distinct.tolist()))
+        if new := [i for i, slot in enumerate(known) if slot is None]:
+            first = np.empty(len(distinct), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            self.learn([data[begins[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]], [keys[i] for i in new])
+            known = list(map(self.slots.get, keys))
+        slots = np.array(known, np.int64)[codes] if known else codes
+        starts = self.starts[slots]
+        lengths = self.starts[slots + 1] - starts
+        after = np.concatenate([[0], np.cumsum(lengths)])
+        within = np.arange(after[-1]) - np.repeat(after[:-1] - starts, lengths)
+        return self.ids[within], after[np.searchsorted(begins, text_ends)]
+
+
+@cache
+def tokenizer_at(path: str) -> CachedTokenizer:
+    """The tokenizer of a file, kept for the next task of the same Python worker."""
+    return CachedTokenizer(path)
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -97,22 +122,18 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     out = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("tokens", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = CachedTokenizer(tokenizer)
+        coder = tokenizer_at(tokenizer)
         for batch in batches:
-            names, texts, start = batch["doc_id"], batch["text"], 0
-            while start < len(texts):
-                chunk, held = [], 0
-                while start + len(chunk) < len(texts) and held < CHUNK_CHARS:
-                    chunk.append(texts[start + len(chunk)].as_py() or "")
-                    held += len(chunk[-1])
-                ids, ends = coder.encode(chunk)
+            start = 0
+            for text, text_ends in joined(batch["text"].to_pylist()):
+                ids, ends = coder.encode(text, text_ends)
                 marks = ends + np.arange(1, len(ends) + 1)
                 data = np.insert(ids, ends, end_id).astype("<u4")
                 cuts = np.concatenate([[0], marks])
                 yield pa.RecordBatch.from_arrays([
-                    names.slice(start, len(chunk)), pa.array(places(data, marks)), pa.array(np.diff(cuts)),
+                    batch["doc_id"].slice(start, len(ends)), pa.array(places(data, marks)), pa.array(np.diff(cuts)),
                     pa.array([data[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])], schema=out)
-                start += len(chunk)
+                start += len(ends)
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, place long, tokens long, ids binary")

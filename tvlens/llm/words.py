@@ -1,20 +1,21 @@
 """Words and word shingles of whole texts as 64-bit hashes, computed with numpy inside tasks.
 
-Words are the runs of characters between ASCII white space. Hashes are the same in every process.
+Words are the runs of characters between ASCII white space. They are found and hashed in the bytes
+of many texts at once, without a Python object for each. Hashes are the same in every process.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
-import pandas as pd
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words hashed at once, a bound on a task's memory; a single longer text is taken whole.
-CHUNK_WORDS = 200_000
+#: Bytes of text taken at once, a bound on a task's memory; a single longer text is taken whole.
+CHUNK_BYTES = 1 << 20
 SHINGLE = 5
+SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+BASE = 0x9E3779B97F4A7C15
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -24,11 +25,62 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    """One hash per word."""
-    if not words:
-        return np.empty(0, np.uint64)
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+@cache
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2^64."""
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def run_polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial in ``BASE`` of the values of each run, as a difference of running sums; mix before use."""
+    size = 1 << max(12, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 2**64), size)[starts]
+
+
+def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in an array of UTF-8 bytes."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]]).view(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + CHUNK_BYTES, "right")))
+        hashes[first:last] = run_polynomials(data[at:ends[last - 1]], starts[first:last] - at, ends[first:last] - at)
+        first = last
+    return starts, ends, mix64(hashes ^ (ends - starts).astype(np.uint64) * np.uint64(BASE))
+
+
+def joined(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of texts: their bytes with a line feed after each, and where each text ends. Null is empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append((text or "").encode("utf-8", "replace"))
+        size += len(held[-1])
+        if size >= CHUNK_BYTES:
+            yield _join(held)
+            held, size = [], 0
+    if held:
+        yield _join(held)
+
+
+def _join(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"\n".join([*held, b""]), np.uint8), np.cumsum([len(h) + 1 for h in held])
+
+
+def chunks(texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+    """Word hashes of each text, in order, in chunks of texts."""
+    for data, text_ends in joined(texts):
+        starts, _, hashes = find_words(data)
+        yield np.split(hashes, np.searchsorted(starts, text_ends[:-1]))
+
+
+def hash_words(text: str | None) -> np.ndarray:
+    """Word hashes of one text."""
+    return next(chunks([text]))[0]
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -37,23 +89,10 @@ def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = np.zeros(len(hashes) - n + 1, np.uint64)
     for i in range(n):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i:len(hashes) - n + 1 + i]
+        out = out * np.uint64(BASE) + hashes[i:len(hashes) - n + 1 + i]
     return mix64(out)
 
 
 def shingles(hashes: np.ndarray, n: int = SHINGLE) -> np.ndarray:
     """Hashes of the ``n``-word shingles; a shorter text is one shingle of all its words."""
     return rolling(hashes, min(n, len(hashes))) if len(hashes) else hashes
-
-
-def chunks(texts: list[str | None]) -> Iterator[list[np.ndarray]]:
-    """Word hashes of each text, in order, in chunks of about ``CHUNK_WORDS`` words; null is empty."""
-    words, ends = [], []
-    for text in texts:
-        words += WORD.findall(text or "")
-        ends.append(len(words))
-        if len(words) >= CHUNK_WORDS:
-            yield np.split(hash_words(words), ends[:-1])
-            words, ends = [], []
-    if ends:
-        yield np.split(hash_words(words), ends[:-1])
