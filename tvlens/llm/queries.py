@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.llm import bagminhash, fingerprints, language, mixing, packing, passages, pii, urls, warc
+from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, packing, passages, pii, urls, warc
 from tvlens.session import cut_lineage, new_work_dir
 
 
@@ -96,3 +96,8 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat a 50-word passage of an earlier one, and a digest of the rest."""
     kept = passages.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
