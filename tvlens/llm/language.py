@@ -185,4 +185,5 @@ def language_of(text: Column, network: Network) -> Column:
         found, scores = predict(network, texts.tolist())
         return pd.DataFrame({"lang": found, "score": scores})
 
-    return named(text)
+    # Otherwise a filter on the result would have the network run twice.
+    return named.asNondeterministic()(text)
