@@ -20,6 +20,8 @@ from tvlens.llm.linking import near_classes
 from tvlens.llm.words import chunks, mix64, shingles
 
 BANDS, ROWS = 24, 5
+#: Keys for documents that share the first ones with unlike texts.
+FINE_BANDS, FINE_ROWS = 60, 10
 SIMILARITY = 0.8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Points drawn at once, in all and for one process.
@@ -80,13 +82,13 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (total - shared)) if total else 1.0
 
 
-def bag_bands(text: Column) -> Column:
+def bag_bands(text: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
     """Band keys of a text column; none for a text without words."""
 
     def keys(texts: pd.Series) -> pd.Series:
         out = []
         for chunk in chunks(texts.tolist()):
-            found = band_keys(signatures([bag(h) for h in chunk]))
+            found = band_keys(signatures([bag(h) for h in chunk], bands * rows), rows)
             out += [k if len(h) else k[:0] for k, h in zip(found, chunk, strict=True)]
         return pd.Series(out, dtype=object)
 
@@ -112,4 +114,4 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     A text with fewer than five words is one shingle. At a similarity of 0.8 a pair shares a band
     with a probability of 0.9999. See ``near_classes`` for nulls, empty texts and copies.
     """
-    return near_classes(docs, bag_bands, bag_likeness, similarity)
+    return near_classes(docs, [bag_bands, lambda text: bag_bands(text, FINE_BANDS, FINE_ROWS)], bag_likeness, similarity)

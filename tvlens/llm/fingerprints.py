@@ -86,7 +86,7 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document, by Jaccard similarity of five-word shingles."""
-    return near_classes(docs, minhash_bands, jaccard, similarity)
+    return near_classes(docs, [minhash_bands], jaccard, similarity)
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

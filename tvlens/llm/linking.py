@@ -2,10 +2,11 @@
 
 Exact copies are put together first and only one of each text goes on. Documents that share a band
 key are compared with the smallest id among them, not with each other, so a group of any size gives
-as many pairs as it has members. Members that the comparison finds unlike stay behind and are
-compared with several of the rest, eight times as many in every round, until each member of each
-band has met its like or all the others.
-Links that the measure confirms are joined into classes.
+as many pairs as it has members. Confirmed links are joined into classes. Members of a key that are
+not in the class of their leader, by whatever links, get longer signatures with more selective keys,
+under which texts that only have a passage in common part ways. Who then still shares a key with
+documents of other classes is compared with several of them, eight times as many in every round,
+until each has joined a leader's class or met all the others.
 """
 
 from __future__ import annotations
@@ -42,33 +43,41 @@ def check(pairs: DataFrame, texts: DataFrame, likeness: Callable[[Column, Column
             .where(likeness(F.col("leader_text"), F.col("text")) >= least).select("leader", "id"))
 
 
-def near_classes(docs: DataFrame, bands: Callable[[Column], Column], likeness: Callable[[Column, Column], Column],
+def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], likeness: Callable[[Column, Column], Column],
                  least: float) -> DataFrame:
     """Class of every document: ``doc_id`` and ``class_id``, the smallest id of its class.
 
     ``docs`` has ``doc_id``, unique, and ``text``; null counts as empty, and empty texts are copies
-    of each other. ``bands`` gives an array of keys for a text, ``likeness`` compares two texts.
+    of each other. Each of ``bands`` gives an array of keys for a text, the later ones keys that fewer
+    unlike texts share; ``likeness`` compares two texts.
     """
     text = F.coalesce("text", F.lit(""))
-    signed = cut_lineage(docs.select(F.col("doc_id").alias("id"), F.md5(text).alias("copy"), bands(text).alias("bands")))
+    signed = cut_lineage(docs.select(F.col("doc_id").alias("id"), F.md5(text).alias("copy"), bands[0](text).alias("bands")))
     first = cut_lineage(signed.groupBy("copy").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")))
     members = first.select("id", F.posexplode("bands").alias("band", "key"))
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-    links, n = None, 1
+    links = classes = None
+    n, finer = 1, bands[1:]
     while not (met := cut_lineage(with_leaders(members, n))).isEmpty():
         pairs = met.select("leader", "id").distinct()
         if links is not None:
             pairs = pairs.join(links, ["leader", "id"], "left_anti")
         alike = cut_lineage(check(pairs, texts, likeness, least))
         links = alike if links is None else links.unionByName(alike)
-        done = (met.join(links, ["leader", "id"], "left_semi").select("key", "id")
+        classes = cut_lineage(connected_components(links.select(F.col("leader").alias("u"), F.col("id").alias("v"))))
+        own = classes.select(F.col("node").alias("id"), F.col("component").alias("own"))
+        its = classes.select(F.col("node").alias("leader"), F.col("component").alias("its"))
+        done = (met.join(own, "id").join(its, "leader").where("own = its").select("key", "id")
                 .unionByName(met.select("key", F.col("leader").alias("id"))).distinct())
         members = met.select("key", "band", "id").distinct().join(done, ["key", "id"], "left_anti")
-        n *= MORE_LEADERS
-    if links is None:
-        joined = first.select("copy", F.col("id").alias("class_id"))
-    else:
-        classes = connected_components(links.select(F.col("leader").alias("u"), F.col("id").alias("v")))
+        if finer:
+            left = cut_lineage(members.select("id").distinct())
+            members = cut_lineage(texts.join(left, "id").select("id", finer.pop(0)(F.col("text")).alias("bands"))
+                                  ).select("id", F.posexplode("bands").alias("band", "key"))
+        else:
+            n *= MORE_LEADERS
+    joined = first.select("copy", F.col("id").alias("class_id"))
+    if classes is not None:
         joined = (first.join(classes.withColumnRenamed("node", "id"), "id", "left")
                   .select("copy", F.coalesce("component", "id").alias("class_id")))
     return (signed.select(F.col("id").alias("doc_id"), "copy").join(cut_lineage(joined), "copy")
