@@ -13,6 +13,8 @@ import numpy as np
 
 #: Bytes of text taken at once, a bound on a task's memory; a single longer text is taken whole.
 CHUNK_BYTES = 1 << 20
+#: What a word is, as a regular expression.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE = 5
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BASE = 0x9E3779B97F4A7C15
