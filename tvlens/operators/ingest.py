@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tvlens import presets
 
+INGEST_SCHEMA = ("log_id string, file_date date, received_at timestamp_ntz, contract string, mac string, "
+                 "total_duration bigint, app_name string")
+QUARANTINE_SCHEMA = "log_id string, file_date date, reason string"
 INGEST_COLUMNS = ["log_id", "file_date", "received_at", "contract", "mac", "total_duration", "app_name"]
 
 

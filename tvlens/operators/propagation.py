@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from tvlens.session import cut_lineage
 
 
-def propagate_labels(members: DataFrame, seeds: DataFrame, max_rounds: int = 30) -> DataFrame:
+def propagate_labels(members: DataFrame, seeds: DataFrame, max_rounds: int = 30,
+                     nodes: DataFrame | None = None) -> DataFrame:
     """Synchronous label propagation.
 
-    ``members``: distinct (session, node); ``seeds``: (node, category), fixed. Returns one row
-    per node: node, category (null if never labelled), seed.
+    ``members``: distinct (session, node); ``seeds``: (node, category), fixed. ``nodes``
+    adds nodes that no session holds, which can only keep a seed's label. Returns one row per node: node, category (null if never labelled), seed.
     """
     members = cut_lineage(members.select("session", "node").distinct())
-    nodes = members.select("node").distinct()
+    nodes = members.select("node").unionByName((members if nodes is None else nodes).select("node")).distinct()
     seeds = seeds.select("node", "category").join(nodes, "node")
     sessions_per_node = members.groupBy("node").agg(F.count("*").alias("k"))
     state = cut_lineage(nodes.join(seeds.withColumn("seed", F.lit(True)), "node", "left")

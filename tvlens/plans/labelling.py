@@ -177,14 +177,13 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
                       "labels", "pending")
 
 
-def run_classification(spark: SparkSession, root: str, client_factory=classify.RuleClient,
-                       model: str = "lexical-rules", reply_log: str | None = None,
-                       concurrency: int = 2) -> DataFrame:
+def run_classification(spark: SparkSession, root: str, client_factory, model: str,
+                       reply_log: str | None = None, concurrency: int = 2, batches_per_commit: int = 8) -> DataFrame:
     """Classify the pending keywords and append every reply to the reply log.
 
     The reply log starts as a copy of the given replies in the work folder (or is the Parquet
-    folder ``reply_log``). Replies are appended before anything reads them, so a restart sends
-    only keywords still pending. Returns the replies of this run.
+    folder ``reply_log``). Replies are appended every ``batches_per_commit`` requests, so a job
+    that stops loses no more than those, and a restart sends only keywords still pending. Returns the replies of this run.
     """
     reply_log = reply_log or f"{new_work_dir(spark, 'reply-log')}/replies"
     if not path_exists(spark, reply_log):
@@ -193,12 +192,14 @@ def run_classification(spark: SparkSession, root: str, client_factory=classify.R
     vocab = cut_lineage(vocabulary_frame(spark, root))
     pending = labels.pending_keywords(vocab, labels.label_dictionary(logged))
     first = int(logged.agg(F.max("batch_no")).first()[0] or 0) + 1
-    requests = classify.build_requests(classify.batch_keywords(pending, presets.BATCH_SIZE, first))
-    new = classify.infer(requests, client_factory, model, concurrency)
-    new.write.mode("append").parquet(reply_log)
+    requests = cut_lineage(classify.build_requests(classify.batch_keywords(pending, presets.BATCH_SIZE, first)))
+    last = requests.agg(F.max("batch_no")).first()[0] or 0
+    for start in range(first, last + 1, batches_per_commit):
+        some = requests.where(F.col("batch_no").between(start, start + batches_per_commit - 1))
+        classify.infer(some, client_factory, model, concurrency).write.mode("append").parquet(reply_log)
     return spark.read.schema(classify.REPLY_SCHEMA).parquet(reply_log).where(F.col("batch_no") >= first)
 
 
 def model_keyword_classification(spark: SparkSession, root: str) -> DataFrame:
     """Send pending vocabulary keywords in batches of 100 to the (offline) model; log replies."""
-    return run_classification(spark, root)
+    return run_classification(spark, root, classify.RuleClient, "lexical-rules")

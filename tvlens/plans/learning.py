@@ -49,7 +49,9 @@ def genre_label_propagation(spark: SparkSession, root: str) -> DataFrame:
                .where(F.col("node") != ""))
     dictionary = labelling.label_dictionary(spark, root)
     seeds = dictionary.where(F.col("in_taxonomy")).select(F.col("keyword").alias("node"), "category")
-    out = propagation.propagate_labels(members, seeds, 30)
+    nodes = (searching.period_searches(spark, root, check=False).select(F.trim("keyword").alias("node"))
+             .where(F.col("node") != ""))
+    out = propagation.propagate_labels(members, seeds, 30, nodes)
     return out.select(F.col("node").alias("keyword"), "category", "seed")
 
 

@@ -57,11 +57,11 @@ def run_view_ingest(spark: SparkSession, root: str, table_dir: str | None = None
 def view_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The typed, de-duplicated viewing table, read back after the load."""
     records, _ = run_view_ingest(spark, root)
-    return spark.read.parquet(records).select(*ingest.INGEST_COLUMNS)
+    return spark.read.schema(ingest.INGEST_SCHEMA).parquet(records).select(*ingest.INGEST_COLUMNS)
 
 
 def view_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Viewing records rejected by the load, with the first reason, read back."""
     _, quarantine = run_view_ingest(spark, root)
-    return spark.read.parquet(quarantine).select("log_id", "file_date", "reason")
+    return spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(quarantine).select("log_id", "file_date", "reason")
 
