@@ -99,15 +99,19 @@ def test_genre_model_beats_majority_baseline(spark, scratch_dir):
     assert report["accuracy"] >= report["baseline"]
 
 
-def test_keyword_repair_stays_in_cluster(spark):
-    root = data_dir("sf0.01")
-    rows = learning.keyword_repair(spark, root).collect()
-    raw = {r[0] for r in exact("SELECT DISTINCT keyword FROM search_log WHERE keyword IS NOT NULL", root)}
-    assert len(rows) == len({r.keyword for r in rows})
-    assert {r.keyword for r in rows} <= raw
-    by_cluster = {}
-    for r in rows:
-        by_cluster.setdefault(r.cluster_id, set()).add(r.repaired)
-    assert all(len(v) == 1 for v in by_cluster.values())
-    spellings = {r.keyword.strip(" ") for r in rows}
-    assert all(r.repaired in spellings for r in rows)
+def test_keyword_repair_of_known_pairs(spark):
+    """Typed keywords, made up for the test, with their searches and the spelling that was meant."""
+    from tvlens.operators import repair, search
+    typed = {"tây du ký": (40, "tây du ký"), "tay du ky": (90, "tây du ký"), "tay du kky": (2, "tây du ký"), "taydu ky": (1, "tây du ký"),
+             "htv 2": (3, "htv 2"), "vtv11": (50, "vtv11"), "kenh 11": (2, "kenh 11"), "kênh4": (99, "kênh4"), "sctv3": (4, "sctv3"), "SCTV 1": (90, "SCTV 1"),
+             "music": (300, "music"), "músic": (1, "music"), "magic": (290, "magic")}
+    rows = search.with_norm(spark.createDataFrame([(k, n) for k, (n, _) in typed.items()], "keyword string, n long"))
+    assert {r["keyword"]: r["repaired"] for r in repair.repair_spelling(rows).collect()} == {k: want for k, (_, want) in typed.items()}
+
+
+def test_segments_cover_every_contract(spark):
+    root = data_dir("sf0.001")
+    rows = learning.contract_segments(spark, root)
+    profiles = learning.contract_segment_profiles(spark, root)
+    assert rows.count() == rows.select("Contract").distinct().count() > 0
+    assert 1 < profiles.count() <= 4

@@ -44,8 +44,8 @@ def shared_device_groups(records: DataFrame) -> DataFrame:
                     F.coalesce("boxes", F.lit(0)).cast("bigint").alias("boxes")))
 
 
-def _deletions(norms: DataFrame, min_length: int) -> DataFrame:
-    """(keyword_norm, pos, deleted) for every code point position of the norms that can have a
+def deletions(norms: DataFrame, min_length: int) -> DataFrame:
+    """(keyword_norm, pos, deleted), the last as an MD5 digest, for every code point position of the norms that can have a
     partner one edit away: another norm of the same length (a substitution) or a norm one code
     point shorter (an insertion). Other norms, such as most very long pasted texts, have a
     length of their own and need no keys; skipping them keeps the work linear for them.
@@ -60,7 +60,7 @@ def _deletions(norms: DataFrame, min_length: int) -> DataFrame:
     exploded = long_enough.select("keyword_norm", F.explode(
         F.sequence(F.lit(1), F.length("keyword_norm"))).alias("pos"))
     return exploded.select("keyword_norm", "pos", F.expr(
-        "concat(substring(keyword_norm, 1, pos - 1), substring(keyword_norm, pos + 1))").alias("deleted"))
+        "md5(concat(substring(keyword_norm, 1, pos - 1), substring(keyword_norm, pos + 1)))").alias("deleted"))
 
 
 def spelling_clusters(norms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
@@ -72,13 +72,13 @@ def spelling_clusters(norms: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> Da
     node = F.concat(F.lit("n:"), F.col("keyword_norm"))
     spacing = norms.select(node.alias("u"),
                            F.concat(F.lit("w:"), F.regexp_replace("keyword_norm", " ", "")).alias("v"))
-    dels = _deletions(norms, min_length)
+    dels = deletions(norms, min_length)
     substitution = dels.select(node.alias("u"), F.concat(
         F.lit("d:"), F.col("pos").cast("string"), F.lit(":"), F.col("deleted")).alias("v"))
     shorter = norms.where(F.length("keyword_norm") >= min_length).select(
-        F.col("keyword_norm").alias("deleted"))
+        F.md5("keyword_norm").alias("deleted"), F.col("keyword_norm").alias("shorter"))
     insertion = (dels.where(F.length("keyword_norm") > min_length).join(shorter, "deleted")
-                 .select(node.alias("u"), F.concat(F.lit("n:"), F.col("deleted")).alias("v")))
+                 .select(node.alias("u"), F.concat(F.lit("n:"), F.col("shorter")).alias("v")))
     keyed = spacing.unionByName(substitution)
     # A key node held by a single norm links nothing.
     shared_keys = keyed.groupBy("v").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("v")

@@ -203,3 +203,17 @@ def run_classification(spark: SparkSession, root: str, client_factory, model: st
 def model_keyword_classification(spark: SparkSession, root: str) -> DataFrame:
     """Send pending vocabulary keywords in batches of 100 to the (offline) model; log replies."""
     return run_classification(spark, root, classify.RuleClient, "lexical-rules")
+
+
+def user_top_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The genre each user searched most in June and in July, over all searches; one row per user."""
+    period = F.when(F.col("folder").startswith("202206"), "June").when(F.col("folder").startswith("202207"), "July")
+    searched = (read_table(spark, root, "search_log").withColumn("period", period)
+                .where(F.col("period").isNotNull() & F.col("user_id").isNotNull())
+                .groupBy("user_id", "period", F.trim("keyword").alias("keyword")).agg(F.count("*").alias("n")))
+    genres = label_dictionary(spark, root).select("keyword", "category")
+    counts = (searched.join(genres, "keyword", "left").groupBy("user_id", "period", "category").agg(F.sum("n").alias("n")))
+    best = lambda p: F.min(F.when((F.col("period") == p) & F.col("category").isNotNull(), F.struct((-F.col("n")).alias("less"), "category")))
+    top = counts.groupBy("user_id").agg(best("June").alias("june"), best("July").alias("july"))
+    return top.select("user_id", F.col("june.category").alias("June_Category"), F.coalesce(-F.col("june.less"), F.lit(0)).alias("June_Searches"),
+                      F.col("july.category").alias("July_Category"), F.coalesce(-F.col("july.less"), F.lit(0)).alias("July_Searches"))

@@ -9,9 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.operators import clusters, models, propagation, search
+from tvlens.operators import models, propagation, repair, search
 from tvlens.operators import sessions as sessions_op
-from tvlens.functions.text import nfd
 from tvlens.operators.profiles import active_days_agg
 from tvlens.plans import labelling, searching, viewing
 from tvlens.session import cut_lineage, new_work_dir
@@ -56,25 +55,10 @@ def genre_label_propagation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_repair(spark: SparkSession, root: str) -> DataFrame:
-    """The intended spelling of every typed keyword.
-
-    Keywords are folded (case, tone marks, spacing) and clustered with spellings one typing
-    error or a spacing difference apart; the repair is the cluster's most searched spelling
-    that carries tone marks (else its most searched spelling), ties to the smallest.
-    """
+    """The intended spelling of every typed keyword: tone marks restored, typing errors and spacing mended."""
     s = read_table(spark, root, "search_log").where(F.col("keyword").isNotNull())
     per_kw = s.groupBy("keyword").agg(F.count("*").alias("n"))
-    normed = cut_lineage(search.with_norm(per_kw).where(F.col("keyword_norm") != ""))
-    clustered = clusters.spelling_clusters(normed.select("keyword_norm").distinct())
-    spelled = normed.join(clustered, "keyword_norm").withColumn("clean", F.trim("keyword"))
-    plain = F.col("clean") == F.translate(
-        F.regexp_replace(nfd(F.col("clean")), r"\p{M}+", ""), "đĐ", "dD")
-    spelled = cut_lineage(spelled.withColumn("plain", plain))
-    best = spelled.groupBy("cluster_id").agg(F.min(F.struct(
-        F.col("plain"), (-F.col("n")).alias("neg"), F.col("clean").alias("spelling"))).alias("b"))
-    return (spelled.join(best, "cluster_id")
-            .select("keyword", "keyword_norm", "cluster_id", F.col("b.spelling").alias("repaired"),
-                    (F.col("b.spelling") != F.col("keyword")).alias("changed")))
+    return repair.repair_spelling(cut_lineage(search.with_norm(per_kw).where(F.col("keyword_norm") != "")))
 
 
 def contract_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
