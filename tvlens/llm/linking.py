@@ -24,16 +24,22 @@ MORE_LEADERS = 8
 
 
 def with_leaders(members: DataFrame, n: int) -> DataFrame:
-    """Adds to the ids of each key its ``n`` smallest ids as ``leader``, one row for each that is smaller."""
+    """Adds to the ids of each key its ``n`` smallest ids as ``leader``, one row for each that is smaller.
+
+    ``own`` and ``its`` are the classes of both so far, and ``leads`` tells whether the id is a leader too.
+    """
     if n == 1:
-        first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.first("band").alias("band"))
-                 .where("leader < last").select("key", "band", "leader"))
+        first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.min_by("own", "id").alias("its"), F.max("id").alias("last"),
+                                            F.first("band").alias("band"))
+                 .where("leader < last").select("key", "band", "leader", "its", F.col("leader").alias("top")))
     else:
         place = F.row_number().over(W.partitionBy("key").orderBy("id"))
-        first = members.withColumn("place", place).where(F.col("place") <= n).select("key", "band", F.col("id").alias("leader"))
+        first = (members.withColumn("place", place).where(F.col("place") <= n)
+                 .select("key", "band", F.col("id").alias("leader"), F.col("own").alias("its"), F.max("id").over(W.partitionBy("key")).alias("top")))
     # Joined on a second column too, which exchanges both sides anew: adaptive execution can then
     # split the partition of a key that very many documents share.
-    return members.join(first, ["key", "band"]).where("id > leader").select("key", "band", "id", "leader")
+    return (members.join(first, ["key", "band"]).where("id > leader")
+            .select("key", "band", "id", "own", "leader", "its", (F.col("id") <= F.col("top")).alias("leads")))
 
 
 def check(pairs: DataFrame, texts: DataFrame, likeness: Callable[[Column, Column], Column], least: float) -> DataFrame:
@@ -43,6 +49,22 @@ def check(pairs: DataFrame, texts: DataFrame, likeness: Callable[[Column, Column
             .where(likeness(F.col("leader_text"), F.col("text")) >= least).select("leader", "id"))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``id`` and ``class`` of every linked document."""
+    found = connected_components(links.select(F.col("leader").alias("u"), F.col("id").alias("v")))
+    return cut_lineage(found.select(F.col("node").alias("id"), F.col("component").alias("class")))
+
+
+def _apart(met: DataFrame, known: DataFrame) -> DataFrame:
+    """Members that neither lead nor share a class with a leader of their key, with their class as ``own``."""
+    known = cut_lineage(known)
+    its = known.select(F.col("id").alias("leader"), F.col("class").alias("its_class"))
+    one, other = F.coalesce("class", "id"), F.coalesce("its_class", "leader")
+    return (met.select("key", "band", "id", "leader", "leads").join(known, "id", "left").join(its, "leader", "left")
+            .groupBy("key", "band", "id").agg(F.min(one).alias("own"), F.max(F.col("leads") | (one == other)).alias("done"))
+            .where("not done").drop("done"))
+
+
 def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], likeness: Callable[[Column, Column], Column],
                  least: float) -> DataFrame:
     """Class of every document: ``doc_id`` and ``class_id``, the smallest id of its class.
@@ -54,31 +76,33 @@ def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], liken
     text = F.coalesce("text", F.lit(""))
     signed = cut_lineage(docs.select(F.col("doc_id").alias("id"), F.md5(text).alias("copy"), bands[0](text).alias("bands")))
     first = cut_lineage(signed.groupBy("copy").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")))
-    members = first.select("id", F.posexplode("bands").alias("band", "key"))
+    members = first.select("id", F.col("id").alias("own"), F.posexplode("bands").alias("band", "key"))
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-    links = classes = None
+    links = compared = classes = None
     n, finer = 1, bands[1:]
     while not (met := cut_lineage(with_leaders(members, n))).isEmpty():
-        pairs = met.select("leader", "id").distinct()
-        if links is not None:
-            pairs = pairs.join(links, ["leader", "id"], "left_anti")
+        pairs = met.where("own != its").select("leader", "id").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["leader", "id"], "left_anti")
+        pairs = cut_lineage(pairs)
+        compared = pairs if compared is None else compared.unionByName(pairs)
         alike = cut_lineage(check(pairs, texts, likeness, least))
         links = alike if links is None else links.unionByName(alike)
-        classes = cut_lineage(connected_components(links.select(F.col("leader").alias("u"), F.col("id").alias("v"))))
-        own = classes.select(F.col("node").alias("id"), F.col("component").alias("own"))
-        its = classes.select(F.col("node").alias("leader"), F.col("component").alias("its"))
-        done = (met.join(own, "id").join(its, "leader").where("own = its").select("key", "id")
-                .unionByName(met.select("key", F.col("leader").alias("id"))).distinct())
-        members = met.select("key", "band", "id").distinct().join(done, ["key", "id"], "left_anti")
+        # With one leader for each key, the smallest document that one is alike to says nearly as much as the class.
+        classes = _components(links) if n > 1 else None
+        known = classes if n > 1 else links.groupBy("id").agg(F.min("leader").alias("class"))
+        members = _apart(met, known)
         if finer:
-            left = cut_lineage(members.select("id").distinct())
-            members = cut_lineage(texts.join(left, "id").select("id", finer.pop(0)(F.col("text")).alias("bands"))
-                                  ).select("id", F.posexplode("bands").alias("band", "key"))
+            left = cut_lineage(members.select("id", "own").distinct())
+            members = cut_lineage(texts.join(left, "id").select("id", "own", finer.pop(0)(F.col("text")).alias("bands"))
+                                  ).select("id", "own", F.posexplode("bands").alias("band", "key"))
         else:
             n *= MORE_LEADERS
+    if links is not None and classes is None:
+        classes = _components(links)
     joined = first.select("copy", F.col("id").alias("class_id"))
     if classes is not None:
-        joined = (first.join(classes.withColumnRenamed("node", "id"), "id", "left")
-                  .select("copy", F.coalesce("component", "id").alias("class_id")))
+        joined = (first.join(classes, "id", "left")
+                  .select("copy", F.coalesce("class", "id").alias("class_id")))
     return (signed.select(F.col("id").alias("doc_id"), "copy").join(cut_lineage(joined), "copy")
             .select("doc_id", "class_id"))
