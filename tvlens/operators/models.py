@@ -36,6 +36,16 @@ def holdout_flag(text) -> F.Column:
     return F.pmod(F.xxhash64(text), F.lit(5)) == 0
 
 
+def holdout_report(preds: DataFrame, n_train: int, majority: str | None) -> dict:
+    """Right predictions among the held-out keywords, next to always guessing ``majority``."""
+    hold = preds.where(F.col("split") == "holdout").agg(
+        F.count("*").alias("n"), F.count_if(F.col("category") == F.col("truth")).alias("right"),
+        F.count_if(F.col("truth") == F.lit(majority)).alias("guessed")).first()
+    share = lambda n: n / hold["n"] if hold["n"] else None
+    return {"labelled": n_train + hold["n"], "holdout": hold["n"], "correct": hold["right"],
+            "accuracy": share(hold["right"]), "baseline_genre": majority, "baseline": share(hold["guessed"])}
+
+
 def genre_model(keywords: DataFrame, dictionary: DataFrame, genres: Sequence[str] = presets.GENRES,
                 features: int = 1 << 18) -> tuple[DataFrame, dict]:
     """Predict a genre for every keyword; returns (predictions, hold-out report).
@@ -52,10 +62,9 @@ def genre_model(keywords: DataFrame, dictionary: DataFrame, genres: Sequence[str
     train = data.where(F.col("split") == "train")
     n_train = train.count()
     if n_train == 0:
-        fallback = genres[0]
-        preds = data.select("keyword", "split", F.lit(fallback).alias("category"),
-                            F.lit(0.0).alias("confidence"))
-        return preds, {"train": 0, "holdout": 0, "accuracy": None, "baseline": None}
+        preds = data.select("keyword", "split", F.lit(genres[0]).alias("category"),
+                            F.lit(0.0).alias("confidence"), F.col("category").alias("truth"))
+        return preds.drop("truth"), holdout_report(preds, 0, None)
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
     nb = NaiveBayes(smoothing=1.0, modelType="multinomial", featuresCol="features", labelCol="label")
@@ -68,21 +77,15 @@ def genre_model(keywords: DataFrame, dictionary: DataFrame, genres: Sequence[str
         F.array_max(vector_to_array("probability")).cast("double").alias("confidence"), "truth")
     majority = (train.groupBy("category").count()
                 .orderBy(F.col("count").desc(), F.col("category")).first()["category"])
-    hold = preds.where(F.col("split") == "holdout").agg(
-        F.count("*").alias("n"),
-        F.avg((F.col("category") == F.col("truth")).cast("double")).alias("accuracy"),
-        F.avg((F.col("truth") == F.lit(majority)).cast("double")).alias("baseline")).first()
-    report = {"train": n_train, "holdout": hold["n"], "accuracy": hold["accuracy"],
-              "baseline": hold["baseline"], "majority_genre": majority}
-    return preds.drop("truth"), report
+    return preds.drop("truth"), holdout_report(preds, n_train, majority)
 
 
-def contract_segments(profile: DataFrame, active_days: DataFrame, k: int = 4, seed: int = 7,
+def contract_segments(profile: DataFrame, active_days: DataFrame, k: int = 4, seed: int = 7, days: int = 30,
                       types: Sequence[str] = presets.TASTE_ORDER) -> DataFrame:
     """k-means segment of each contract from its time shares per type and its activity.
 
     Shares are each type's total over the contract's total (0 where undefined); activity is
-    active days over 31.
+    active days over the ``days`` of the month.
     """
     cols = [F.col(presets.total_column(t)) for t in types]
     total = sum((F.coalesce(c, F.lit(0)) for c in cols), F.lit(0))
@@ -90,7 +93,7 @@ def contract_segments(profile: DataFrame, active_days: DataFrame, k: int = 4, se
               .cast("double").alias(presets.share_column(t)) for c, t in zip(cols, types)]
     feats = (profile.select("Contract", *shares)
              .join(active_days, "Contract")
-             .withColumn("activity", (F.col("active_days") / 31.0).cast("double")))
+             .withColumn("activity", (F.col("active_days") / days).cast("double")))
     names = [presets.share_column(t) for t in types] + ["activity"]
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(assembled)

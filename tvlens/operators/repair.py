@@ -8,7 +8,7 @@ has the same digits, so that channel numbers never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlens.functions.text import nfd
@@ -56,3 +56,27 @@ def repair_spelling(keywords: DataFrame) -> DataFrame:
         norms.select(F.col("keyword_norm").alias("other"), F.col("spelling").alias("better")), "other", "left")
     repaired = target.select("keyword_norm", F.coalesce("better", "spelling").alias("repaired"))
     return keywords.join(repaired, "keyword_norm").select("keyword", "keyword_norm", "repaired", (F.col("repaired") != F.col("keyword")).alias("changed"))
+
+
+def plain_form(text: Column) -> Column:
+    """Text as compared with judged titles: composed, in lower case, white space as single spaces."""
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.trim(F.regexp_replace(F.lower(F.when(text.isNotNull(), composed)), r"(?U)\s+", " "))
+
+
+def accuracy(repairs: DataFrame, searches: DataFrame, titles: DataFrame) -> DataFrame:
+    """One row that counts judged keywords, those typed right, repaired, repaired rightly and spoiled.
+
+    ``repairs`` has ``keyword`` and ``repaired``; a keyword without a repair stays as it is. ``titles`` has
+    ``keyword`` and ``title``: any of a keyword's titles counts as right. Only searched keywords count.
+    """
+    judged = (titles.select("keyword", plain_form(F.col("title")).alias("title")).where("title != ''")
+              .groupBy("keyword").agg(F.collect_set("title").alias("titles"))
+              .join(searches.select("keyword"), "keyword", "left_semi"))
+    typed = judged.join(repairs.select("keyword", "repaired"), "keyword", "left").select(
+        "titles", plain_form(F.col("keyword")).alias("typed"), plain_form(F.coalesce("repaired", "keyword")).alias("mended"))
+    was, now = F.array_contains("titles", F.col("typed")), F.array_contains("titles", F.col("mended"))
+    changed = F.col("typed") != F.col("mended")
+    counts = typed.agg(F.count("*").alias("labelled"), F.count_if(was).alias("typed_right"), F.count_if(changed).alias("repaired"),
+                       F.count_if(changed & now).alias("repaired_right"), F.count_if(changed & was & ~now).alias("spoiled"))
+    return counts.withColumn("accuracy", F.col("repaired_right") / F.nullif(F.col("repaired"), F.lit(0)))

@@ -1,5 +1,5 @@
 """Jobs that learn from the logs: a keyword genre classifier, genre propagation through search
-sessions, keyword spelling repair and viewing segments."""
+sessions, keyword spelling repair, viewing segments and the risk that a contract falls silent."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.operators import models, propagation, repair, search
+from tvlens.operators import churn, models, propagation, repair, search
 from tvlens.operators import sessions as sessions_op
 from tvlens.operators.profiles import active_days_agg
 from tvlens.plans import labelling, searching, viewing
@@ -19,16 +19,19 @@ from tvlens.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+def _genre_model(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    vocab = labelling.vocabulary_frame(spark, root)
+    keywords = vocab.where(F.col("keyword").isNotNull() & (F.trim("keyword") != ""))
+    return models.genre_model(cut_lineage(keywords), cut_lineage(labelling.label_dictionary(spark, root)))
+
+
 def keyword_genre_model(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
     """Genre predictions for every non-blank vocabulary keyword, with a hold-out report.
 
     The report (hold-out accuracy next to the majority-genre baseline) is logged and written
     as JSON to the report folder.
     """
-    vocab = labelling.vocabulary_frame(spark, root)
-    keywords = vocab.where(F.col("keyword").isNotNull() & (F.trim("keyword") != ""))
-    dictionary = cut_lineage(labelling.label_dictionary(spark, root))
-    preds, report = models.genre_model(keywords, dictionary)
+    preds, report = _genre_model(spark, root)
     report_dir = report_dir or new_work_dir(spark, "genre-model")
     spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(
         f"{report_dir}/holdout_report")
@@ -36,6 +39,12 @@ def keyword_genre_model(spark: SparkSession, root: str, report_dir: str | None =
     return preds
 
 
+def genre_model_holdout_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row: how many held-out keywords the classifier gets right, next to guessing the commonest genre."""
+    return spark.createDataFrame([_genre_model(spark, root)[1]], "labelled bigint, holdout bigint, correct bigint, "
+                                 "accuracy double, baseline_genre string, baseline double")
+
+
 def genre_label_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Model genres spread to unlabelled keywords through shared search sessions."""
     ev = search.distinct_events(searching.period_searches(spark, root, check=False),
@@ -61,6 +70,21 @@ def keyword_repair(spark: SparkSession, root: str) -> DataFrame:
     return repair.repair_spelling(cut_lineage(search.with_norm(per_kw).where(F.col("keyword_norm") != "")))
 
 
+def keyword_repair_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """One row: how often the repaired spelling of a keyword is a title that people judged it to mean."""
+    return repair.accuracy(keyword_repair(spark, root), read_table(spark, root, "search_log"), read_table(spark, root, "keyword_titles"))
+
+
+def contract_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a contract watching in the first three weeks of April stops for the rest of the month.
+
+    The error over held-out contracts is logged next to that of giving all the average chance.
+    """
+    risks = cut_lineage(churn.silence_risk(viewing.valid_views(spark, root), viewing.MONTH_START, viewing.THIRD_WEEK_END))
+    log.info("contract churn risk hold-out: %s", churn.holdout_errors(risks))
+    return risks
+
+
 def contract_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Viewing segments of contracts from their time shares per type and their activity."""
     valid = viewing.valid_views(spark, root)

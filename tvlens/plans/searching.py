@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tvlens import presets
 from tvlens.operators import search
+from tvlens.operators.numbering import number_rows
+from tvlens.operators.suggestions import search_steps, suggestions
 from tvlens.session import cut_lineage, new_work_dir
 from tvlens.sinks.files import write_csv, replace_partitions
-from tvlens.sources.search_folders import select_periods
+from tvlens.sources.csv_files import read_csv
+from tvlens.sources.search_folders import read_period_folders, select_periods
 from tvlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -151,3 +154,24 @@ def search_log_ingest(spark: SparkSession, root: str, table_dir: str | None = No
 def comparison_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How many users searched in both months, in one only, or kept the same top keyword."""
     return search.comparison_overlap(comparison_frame(spark, root))
+
+
+def next_search_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each searched title, the ten titles that users most often search right after it."""
+    known = searches(spark, root).where("user_id is not null and searched_at is not null and keyword is not null")
+    events = search.with_norm(search.distinct_events(known, ["user_id", "searched_at", "keyword"]))
+    return suggestions(search_steps(events.where(F.col("keyword_norm") != "")))
+
+
+def search_comparison_from_folders(spark: SparkSession, folders: str, out_dir: str | None = None) -> DataFrame:
+    """The June and July comparison from the daily search folders, exported as CSV with the newest users first.
+
+    Rows without a user come last, June's before July's. The export numbers its rows in ``position``, so
+    that whoever reads its files in parallel can restore the order. Returns the export read back.
+    """
+    out_dir = out_dir or f"{new_work_dir(spark, 'search-comparison')}/csv"
+    june, july = (F.col(f"{p}_Most_Search") for p in presets.SEARCH_PERIODS)
+    found = search.compare_periods(read_period_folders(spark, folders, presets.SEARCH_PERIODS), list(presets.SEARCH_PERIODS))
+    numbered = number_rows(found, [F.col("user_id").desc_nulls_last(), june.isNull(), july.isNotNull()], "position")
+    write_csv(numbered.select("position", *found.columns), out_dir)
+    return read_csv(spark, out_dir, "position bigint, user_id bigint, June_Most_Search string, July_Most_Search string")

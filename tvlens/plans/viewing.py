@@ -16,6 +16,7 @@ from tvlens.sources.view_files import read_daily_json, select_view_days
 MONTH_START = dt.date(2022, 4, 1)
 MONTH_END = dt.date(2022, 4, 30)
 WEEK_END = dt.date(2022, 4, 7)
+THIRD_WEEK_END = dt.date(2022, 4, 21)
 SECOND_HALF_START = dt.date(2022, 4, 16)
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the three logs and a reader for a folder of Parquet tables."""
+"""Declared schemas of the logs and of the judged titles and a reader for a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -42,10 +42,19 @@ MODEL_REPLIES_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
 ])
 
+# The title that someone judged a typed keyword to mean.
+KEYWORD_TITLES_SCHEMA = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("keyword", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("annotator", T.StringType()),
+])
+
 SCHEMAS = {
     "view_log": VIEW_LOG_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
     "model_replies": MODEL_REPLIES_SCHEMA,
+    "keyword_titles": KEYWORD_TITLES_SCHEMA,
 }
 
 
