@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvlens.llm.linking import near_classes
-from tvlens.llm.words import chunks, mix64, shingles
+from tvlens.llm.words import CHUNK_BYTES, chunks, mix64, shingles
 
 BANDS, ROWS = 24, 5
 #: Keys for documents that share the first ones with unlike texts.
@@ -98,12 +98,21 @@ def bag_bands(text: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
 def bag_likeness(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of the shingles of two text columns."""
 
+    def settle(pairs: list[tuple[str, str]], texts: dict[str, None]) -> list[float]:
+        bags = dict(zip(texts, (bag(h) for chunk in chunks(list(texts)) for h in chunk), strict=True))
+        return [weighted_jaccard(bags[one], bags[other]) for one, other in pairs]
+
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for one, other in zip(left, right, strict=True):
-            bags = [bag(h) for chunk in chunks([one, other]) for h in chunk]
-            out.append(weighted_jaccard(*bags))
-        return pd.Series(out, dtype="float64")
+        # A text that many pairs hold is hashed once for each ``CHUNK_BYTES`` of different texts.
+        out, pairs, texts, size = [], [], {}, 0
+        for pair in zip(left, right, strict=True):
+            size += sum(len(t) for t in pair if t not in texts)
+            texts |= dict.fromkeys(pair)
+            pairs.append(pair)
+            if size >= CHUNK_BYTES:
+                out += settle(pairs, texts)
+                pairs, texts, size = [], {}, 0
+        return pd.Series(out + settle(pairs, texts), dtype="float64")
 
     return F.pandas_udf(compared, "double")(a, b)
 

@@ -57,7 +57,6 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _apart(met: DataFrame, known: DataFrame) -> DataFrame:
     """Members that neither lead nor share a class with a leader of their key, with their class as ``own``."""
-    known = cut_lineage(known)
     its = known.select(F.col("id").alias("leader"), F.col("class").alias("its_class"))
     one, other = F.coalesce("class", "id"), F.coalesce("its_class", "leader")
     return (met.select("key", "band", "id", "leader", "leads").join(known, "id", "left").join(its, "leader", "left")
@@ -89,8 +88,12 @@ def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], liken
         alike = cut_lineage(check(pairs, texts, likeness, least))
         links = alike if links is None else links.unionByName(alike)
         # With one leader for each key, the smallest document that one is alike to says nearly as much as the class.
-        classes = _components(links) if n > 1 else None
-        known = classes if n > 1 else links.groupBy("id").agg(F.min("leader").alias("class"))
+        if n == 1:
+            known = cut_lineage(links.groupBy("id").agg(F.min("leader").alias("class")))
+        elif classes is None or not alike.isEmpty():
+            known = classes = _components(links)
+            # A link to the first of its class says the same of each document as all links so far.
+            links = classes.where("id != class").select(F.col("class").alias("leader"), "id")
         members = _apart(met, known)
         if finer:
             left = cut_lineage(members.select("id", "own").distinct())
