@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, packing, passages, pii, urls, warc
+from tvlens.llm.linking import near_classes
 from tvlens.llm.words import WORD_PATTERN, chunks
 
 WORD = re.compile(WORD_PATTERN)
@@ -171,6 +172,14 @@ def test_near_duplicates_join_one_class(spark, classes):
     assert classes(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_classes_follow_links_between_joined_and_other_members(spark):
+    # All share one key; texts are alike if their lengths differ by one, so only a chain joins them.
+    rows = [(i, "x" * i) for i in [*range(1, 31), *range(40, 43), 50]]
+    alike = lambda a, b: (F.abs(F.length(a) - F.length(b)) <= 1).cast("double")
+    got = dict(near_classes(spark.createDataFrame(rows, DOCS), [lambda text: F.array(F.lit(7))], alike, 0.8).collect())
+    assert got == {i: 1 if i <= 30 else 40 if i < 50 else 50 for i, _ in rows}
+
+
 def test_next_documents_and_edits(spark):
     rows = [(i * 7 % 101, " ".join(words(i, i % 13 * 5))) for i in range(101)] + [(500, None)]
     got = {r["doc_id"]: r for r in fingerprints.edit_report(spark.createDataFrame(rows, DOCS), 6).collect()}

@@ -20,8 +20,8 @@ from tvlens.llm.linking import near_classes
 from tvlens.llm.words import CHUNK_BYTES, chunks, mix64, shingles
 
 BANDS, ROWS = 24, 5
-#: Keys for documents that share the first ones with unlike texts.
-FINE_BANDS, FINE_ROWS = 60, 10
+#: Keys for documents that share the first ones with unlike texts; as many as it takes to find alike pairs as surely.
+FINE_BANDS, FINE_ROWS = 90, 10
 SIMILARITY = 0.8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Points drawn at once, in all and for one process.

@@ -1,12 +1,12 @@
 """Classes of near-equal documents from band keys: candidates, check, and connected components.
 
 Exact copies are put together first and only one of each text goes on. Documents that share a band
-key are compared with the smallest id among them, not with each other, so a group of any size gives
-as many pairs as it has members. Confirmed links are joined into classes. Members of a key that are
-not in the class of their leader, by whatever links, get longer signatures with more selective keys,
-under which texts that only have a passage in common part ways. Who then still shares a key with
-documents of other classes is compared with several of them, eight times as many in every round,
-until each has joined a leader's class or met all the others.
+key are compared with the smallest id among them, which joins most of a group of any size with as
+many pairs as it has members. Keys whose members are then still of several classes go on, with all
+their members: these get longer signatures with more selective keys, under which texts that only have
+a passage in common part ways. Who still shares a key with documents of another class is compared with
+them, joined ones too, eight times as many in every round, until they are of one class or each pair
+has met. So documents end apart only if no chain of alike pairs, each with a key in common, links them.
 """
 
 from __future__ import annotations
@@ -14,32 +14,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tvlens.operators.graph import connected_components
 from tvlens.session import cut_lineage
 
-MORE_LEADERS = 8
+MORE_PARTNERS = 8
 
 
-def with_leaders(members: DataFrame, n: int) -> DataFrame:
-    """Adds to the ids of each key its ``n`` smallest ids as ``leader``, one row for each that is smaller.
-
-    ``own`` and ``its`` are the classes of both so far, and ``leads`` tells whether the id is a leader too.
-    """
-    if n == 1:
-        first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.min_by("own", "id").alias("its"), F.max("id").alias("last"),
-                                            F.first("band").alias("band"))
-                 .where("leader < last").select("key", "band", "leader", "its", F.col("leader").alias("top")))
-    else:
-        place = F.row_number().over(W.partitionBy("key").orderBy("id"))
-        first = (members.withColumn("place", place).where(F.col("place") <= n)
-                 .select("key", "band", F.col("id").alias("leader"), F.col("own").alias("its"), F.max("id").over(W.partitionBy("key")).alias("top")))
+def _with_first(members: DataFrame) -> DataFrame:
+    """Pairs of each member with the smallest id of its key as ``leader``."""
+    first = (members.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.first("band").alias("band"))
+             .where("leader < last").drop("last"))
     # Joined on a second column too, which exchanges both sides anew: adaptive execution can then
     # split the partition of a key that very many documents share.
-    return (members.join(first, ["key", "band"]).where("id > leader")
-            .select("key", "band", "id", "own", "leader", "its", (F.col("id") <= F.col("top")).alias("leads")))
+    return members.join(first, ["key", "band"]).where("id > leader").select("leader", "id").distinct()
 
 
 def check(pairs: DataFrame, texts: DataFrame, likeness: Callable[[Column, Column], Column], least: float) -> DataFrame:
@@ -55,13 +44,39 @@ def _components(links: DataFrame) -> DataFrame:
     return cut_lineage(found.select(F.col("node").alias("id"), F.col("component").alias("class")))
 
 
-def _apart(met: DataFrame, known: DataFrame) -> DataFrame:
-    """Members that neither lead nor share a class with a leader of their key, with their class as ``own``."""
-    its = known.select(F.col("id").alias("leader"), F.col("class").alias("its_class"))
-    one, other = F.coalesce("class", "id"), F.coalesce("its_class", "leader")
-    return (met.select("key", "band", "id", "leader", "leads").join(known, "id", "left").join(its, "leader", "left")
-            .groupBy("key", "band", "id").agg(F.min(one).alias("own"), F.max(F.col("leads") | (one == other)).alias("done"))
-            .where("not done").drop("done"))
+def _disputed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """All members, with their class as ``own``, of the keys that documents of several classes share."""
+    now = cut_lineage(members.drop("own").join(classes, "id", "left").withColumn("own", F.coalesce("class", "id")).drop("class"))
+    keys = (now.groupBy("key").agg(F.first("band").alias("band"), F.min("own").alias("low"), F.max("own").alias("high"))
+            .where("low < high").select("key", "band"))
+    return cut_lineage(now.join(keys, ["key", "band"]))
+
+
+def _in_order(disputed: DataFrame) -> DataFrame:
+    """Adds ``rest``, whether a member is outside the largest class of its key, and its ``place`` from 0 to 1.
+
+    Of keys with the same members only one stays, as the others would give the same pairs.
+    """
+    sizes = disputed.groupBy("key", "band", "own").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("one"),
+                                                       F.bit_xor(F.xxhash64("id", F.lit(1))).alias("two"))
+    keys = (sizes.groupBy("key", "band").agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.sum("n").alias("n"),
+                                             F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"))
+            .groupBy("n", "one", "two").agg(F.min(F.struct("key", "band", "main")).alias("is")).select("is.*"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    return cut_lineage(disputed.join(keys, ["key", "band"]).withColumn("rest", F.col("own") != F.col("main")).drop("main")
+                       .withColumn("place", place))
+
+
+def _meet(members: DataFrame, start: float, end: float) -> DataFrame:
+    """Pairs of another class, one outside the largest class of the key, the other with a place from ``start`` to ``end``.
+
+    Of two outside it the one with the smaller place counts as the other, so that they meet once.
+    """
+    other = (members.where((F.col("place") >= start) & (F.col("place") < end))
+             .select("key", "band", F.col("id").alias("with"), F.col("own").alias("its"), F.struct("place", "id").alias("before"), F.col("rest").alias("too")))
+    return (members.where("rest").join(other, ["key", "band"])
+            .where((F.col("own") != F.col("its")) & (~F.col("too") | (F.col("before") < F.struct("place", "id"))))
+            .select(F.least("id", "with").alias("leader"), F.greatest("id", "with").alias("id")).distinct())
 
 
 def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], likeness: Callable[[Column, Column], Column],
@@ -75,37 +90,27 @@ def near_classes(docs: DataFrame, bands: list[Callable[[Column], Column]], liken
     text = F.coalesce("text", F.lit(""))
     signed = cut_lineage(docs.select(F.col("doc_id").alias("id"), F.md5(text).alias("copy"), bands[0](text).alias("bands")))
     first = cut_lineage(signed.groupBy("copy").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")))
-    members = first.select("id", F.col("id").alias("own"), F.posexplode("bands").alias("band", "key"))
+    members = first.select("id", F.posexplode("bands").alias("band", "key"))
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-    links = compared = classes = None
-    n, finer = 1, bands[1:]
-    while not (met := cut_lineage(with_leaders(members, n))).isEmpty():
-        pairs = met.where("own != its").select("leader", "id").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["leader", "id"], "left_anti")
-        pairs = cut_lineage(pairs)
-        compared = pairs if compared is None else compared.unionByName(pairs)
+    compared = cut_lineage(_with_first(members))
+    classes = _components(cut_lineage(check(compared, texts, likeness, least)))
+    members = _disputed(members, classes)
+    for finer in bands[1:]:
+        left = cut_lineage(members.select("id").distinct())
+        keyed = cut_lineage(texts.join(left, "id").select("id", finer(F.col("text")).alias("bands")))
+        members = _disputed(keyed.select("id", F.posexplode("bands").alias("band", "key")), classes)
+    members = _in_order(members)
+    largest = members.groupBy("key").count().agg(F.max("count")).first()[0]
+    start, end = 0.0, MORE_PARTNERS / (largest or 1)
+    while start < 1 and not members.isEmpty():
+        pairs = cut_lineage(_meet(members, start, end).join(compared, ["leader", "id"], "left_anti"))
+        compared = compared.unionByName(pairs)
         alike = cut_lineage(check(pairs, texts, likeness, least))
-        links = alike if links is None else links.unionByName(alike)
-        # With one leader for each key, the smallest document that one is alike to says nearly as much as the class.
-        if n == 1:
-            known = cut_lineage(links.groupBy("id").agg(F.min("leader").alias("class")))
-        elif classes is None or not alike.isEmpty():
-            known = classes = _components(links)
+        if not alike.isEmpty():
             # A link to the first of its class says the same of each document as all links so far.
-            links = classes.where("id != class").select(F.col("class").alias("leader"), "id")
-        members = _apart(met, known)
-        if finer:
-            left = cut_lineage(members.select("id", "own").distinct())
-            members = cut_lineage(texts.join(left, "id").select("id", "own", finer.pop(0)(F.col("text")).alias("bands"))
-                                  ).select("id", "own", F.posexplode("bands").alias("band", "key"))
-        else:
-            n *= MORE_LEADERS
-    if links is not None and classes is None:
-        classes = _components(links)
-    joined = first.select("copy", F.col("id").alias("class_id"))
-    if classes is not None:
-        joined = (first.join(classes, "id", "left")
-                  .select("copy", F.coalesce("class", "id").alias("class_id")))
+            classes = _components(classes.where("id != class").select(F.col("class").alias("leader"), "id").unionByName(alike))
+            members = _disputed(members, classes)
+        start, end = end, end * MORE_PARTNERS
+    joined = first.join(classes, "id", "left").select("copy", F.coalesce("class", "id").alias("class_id"))
     return (signed.select(F.col("id").alias("doc_id"), "copy").join(cut_lineage(joined), "copy")
             .select("doc_id", "class_id"))
