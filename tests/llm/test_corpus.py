@@ -209,6 +209,18 @@ def test_nearest_vectors_like_brute_force(spark):
     assert got[0] == [50, 51, 52, 53, 54] and got[50] == [0, 51, 52, 53, 54]
 
 
+def test_nearest_among_many_nearly_equal_vectors(spark):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(size=12) + draw.normal(size=(500, 12)) * 1e-3, draw.normal(size=(100, 12))])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = {}
+    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).orderBy("rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    for q in range(0, 500, 50):
+        assert got[q] == [i for i in np.argsort(-(unit @ unit[q])) if i != q][:5]
+
+
 def test_words_of_texts():
     texts = ["a b  a", None, "", "é\x0ba", "x" * 3_000_000 + " y"]
     found = [h.tolist() for chunk in chunks(texts) for h in chunk]

@@ -7,8 +7,9 @@ worse ones until few change. The start comes from comparing vectors that lie nex
 along random projections. A search begins at a node, compares the neighbours of its best candidates,
 and goes on until no candidate on its list is unexplored.
 
-Vectors travel as 8-bit numbers; the final scores are computed from the original vectors in double
-precision. Equal vectors are one node, so a vector that a third of all rows share costs no more
+Vectors travel as 8-bit numbers; all candidates of a search are scored from the original vectors in
+double precision. Where the 8-bit numbers can't tell the last candidate from the nearest, as among very
+many nearly equal vectors, all vectors that may be as near are compared exactly, in blocks. Equal vectors are one node, so a vector that a third of all rows share costs no more
 than any other.
 """
 
@@ -28,6 +29,8 @@ from tvlens.session import cut_lineage
 #: Neighbours kept per node, those that list it and join a round, and candidates that a search keeps.
 DEGREE, REVERSE, BEAM = 40, 20, 128
 PROJECTIONS, BLOCK = 4, 128
+#: Vectors in a block of exact comparisons, and what single precision may add to an angle.
+EXACT_BLOCK, ANGLE_SLACK = 2048, 1e-3
 MAX_ROUNDS, SETTLED = 10, 0.03
 PAIRS = "node long, other long, near float"
 PAIR_SCHEMA = pa.schema([("node", pa.int64()), ("other", pa.int64()), ("near", pa.float32())])
@@ -52,20 +55,27 @@ def directions(data: pa.Array | list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _axes(size: int) -> np.ndarray:
+    """Random directions to project vectors of a length on, the same every time."""
+    return np.random.default_rng(3).normal(size=(size, PROJECTIONS))
+
+
 def _nodes(vectors: DataFrame) -> DataFrame:
-    """``node``, 8-bit ``code`` and projections ``p0``... of distinct vectors."""
+    """``node``, 8-bit ``code``, its angle ``off`` the vector, and projections ``p0``... of distinct vectors."""
     names = [f"p{i}" for i in range(PROJECTIONS)]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
                 rows = np.stack(b["vector"]).astype(np.float64)
-                axes = np.random.default_rng(3).normal(size=(rows.shape[1], PROJECTIONS))
                 rows /= np.abs(rows).max(axis=1, keepdims=True)
-                along = rows @ axes / np.linalg.norm(rows, axis=1, keepdims=True)
-                yield pd.DataFrame({"node": b["node"], "code": [c.tobytes() for c in shorten(rows)]} | dict(zip(names, along.T, strict=True)))
+                rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+                codes, along = shorten(rows), rows @ _axes(rows.shape[1])
+                short = codes / np.linalg.norm(codes.astype(np.float64), axis=1, keepdims=True)
+                off = 2 * np.arcsin(np.minimum(1, np.linalg.norm(rows - short, axis=1) / 2))
+                yield pd.DataFrame({"node": b["node"], "code": [c.tobytes() for c in codes], "off": off} | dict(zip(names, along.T, strict=True)))
 
-    return vectors.select("node", "vector").mapInPandas(encode, "node long, code binary, " + ", ".join(f"{n} double" for n in names))
+    return vectors.select("node", "vector").mapInPandas(encode, "node long, code binary, off double, " + ", ".join(f"{n} double" for n in names))
 
 
 def _first_pairs(nodes: DataFrame) -> DataFrame:
@@ -179,6 +189,43 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: in
     return found.select(F.col("node").alias("query"), F.col("other").alias("node"), "near")
 
 
+def _blocks(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of ``node``, ``vector``, ``p0`` and ``reach`` in blocks along ``p0``, each with the range it reaches over."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), EXACT_BLOCK):
+                b = batch.iloc[at:at + EXACT_BLOCK]
+                yield pd.DataFrame({name: [int(b["node"].iloc[0])], f"{name}_low": [(b["p0"] - b["reach"]).min()], f"{name}_high": [(b["p0"] + b["reach"]).max()],
+                                    f"{name}_ids": [b["node"].to_numpy()], f"{name}_rows": [np.stack(b["vector"]).astype(np.float64).tobytes()]})
+
+    ordered = rows.select("node", "vector", "p0", "reach").repartitionByRange("p0", "node").sortWithinPartitions("p0", "node")
+    return cut_lineage(ordered.mapInPandas(cut, f"{name} long, {name}_low double, {name}_high double, {name}_ids array<long>, {name}_rows binary"))
+
+
+def _exact(asked: DataFrame, placed: DataFrame, n: int) -> DataFrame:
+    """``query``, ``node`` and ``score`` of the ``n`` nearest in each block that may hold some within a query's reach."""
+    own, others = _blocks(asked, "own"), _blocks(placed.withColumn("reach", F.lit(0.0)), "its")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                x, y = (np.frombuffer(r).reshape(len(i), -1) for r, i in ((b.own_rows, b.own_ids), (b.its_rows, b.its_ids)))
+                unit = y / np.linalg.norm(y, axis=1, keepdims=True)
+                for query, a in zip(b.own_ids, x, strict=True):
+                    near = unit @ (a / np.linalg.norm(a))
+                    # Rounding may differ from the final score's, which decides between equals.
+                    close = np.flatnonzero(near >= np.partition(near, -min(n, len(near)))[-min(n, len(near))] - 1e-12)
+                    score = cosines(a[None], y[close])
+                    best = np.lexsort((b.its_ids[close], -score))[:n]
+                    yield pd.DataFrame({"query": query, "node": b.its_ids[close][best], "score": score[best]})
+
+    ranges = F.broadcast(others.select("its", "its_low", "its_high"))
+    meet = own.select("own", "own_low", "own_high").join(ranges, (F.col("own_low") <= F.col("its_high")) & (F.col("its_low") <= F.col("own_high")))
+    return (meet.select("own", "its").join(own.select("own", "own_ids", "own_rows"), "own").join(others.select("its", "its_ids", "its_rows"), "its")
+            .mapInPandas(compare, "query long, node long, score double"))
+
+
 def nearest(vectors: DataFrame, queries: Column, n: int = 5) -> DataFrame:
     """The ``n`` nearest other rows of those rows that ``queries`` is true for.
 
@@ -199,11 +246,25 @@ def nearest(vectors: DataFrame, queries: Column, n: int = 5) -> DataFrame:
     asked = cut_lineage(rows.where(queries).select("vec_id", "same").join(groups.select(F.col("same"), "node"), "same").select("vec_id", "node"))
     starts = asked.select("node").distinct().join(nodes, "node").select(F.col("node").alias("query"), "node", "code")
     found = search_graph(build_graph(nodes), nodes, starts)
-    close = (found.withColumn("place", F.row_number().over(W.partitionBy("query").orderBy(F.desc("near"), "node")))
-             .where(F.col("place") <= 4 * n + 1).select("query", "node")
-             .unionByName(starts.select("query", "node")).distinct())
+    close = found.select("query", "node", "near").unionByName(starts.select("query", "node", F.lit(2.0).cast("float").alias("near")))
+    close = close.groupBy("query", "node").agg(F.min("near").alias("near"))
     one = distinct.select(F.col("node").alias("query"), F.col("vector").alias("a"))
-    scored = close.join(distinct, "node").join(one, "query").select("query", "node", cosine(F.col("a"), F.col("vector")).alias("score"))
+    scored = cut_lineage(close.join(distinct, "node").join(one, "query").select("query", "node", "near", cosine(F.col("a"), F.col("vector")).alias("score")))
+    # A list may lack nearer ones if its last is, but for the error of two codes, as near as the last of the result.
+    # Short ones may too: in a large group of nearly equal vectors all nodes can list the same few.
+    off = 2 * (nodes.agg(F.max("off")).first()[0] or 0.0) + ANGLE_SLACK
+    angle = lambda c: F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c.cast("double"))))
+    last = scored.groupBy("query").agg(F.min("near").alias("near"),
+                                        F.coalesce(F.get(F.sort_array(F.collect_list("score"), False), F.lit(n)), F.lit(-1.0)).alias("score"))
+    # Vectors at a cosine differ by no more than their distance along an axis.
+    width = float(np.linalg.norm(_axes(length["size"] if length else 1)[:, 0]))
+    reach = width * (F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("score"))) + 1e-6)
+    unsure = cut_lineage(last.where(angle(F.col("near")) - off <= angle(F.col("score")))
+                         .select(F.col("query").alias("node"), reach.alias("reach")))
+    scored = scored.drop("near")
+    if not unsure.isEmpty():
+        placed = cut_lineage(distinct.join(nodes.select("node", "p0"), "node").select("node", "vector", "p0"))
+        scored = scored.unionByName(_exact(placed.join(unsure, "node"), placed, n + 1)).groupBy("query", "node").agg(F.max("score").alias("score"))
     members = scored.join(groups.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     near = members.withColumn("place", F.row_number().over(W.partitionBy("query").orderBy(F.desc("score"), "vec_id"))).where(F.col("place") <= n + 1)
     lists = near.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("near"))
@@ -213,11 +274,15 @@ def nearest(vectors: DataFrame, queries: Column, n: int = 5) -> DataFrame:
             .select("query_id", (F.col("at") + 1).alias("rank"), "is.vec_id", "is.score"))
 
 
+def cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cosine of each row of one array with that of the other."""
+    return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+
+
 def cosine(a: Column, b: Column) -> Column:
     """Cosine of two arrays in double precision."""
 
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        x, y = (np.stack(s).astype(np.float64) if len(s) else np.empty((0, 1)) for s in (left, right))
-        return pd.Series((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)))
+        return pd.Series(cosines(*(np.stack(s).astype(np.float64) if len(s) else np.empty((0, 1)) for s in (left, right))))
 
     return F.pandas_udf(compared, "double")(a, b)
