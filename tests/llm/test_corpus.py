@@ -139,6 +139,13 @@ def test_personal_data_like_the_plain_patterns():
     assert pii.find("1" * 200_000 + "@") == [] and pii.redact(None) is None
 
 
+def test_account_numbers_next_to_each_other():
+    # Published examples of account numbers, and a start made up for the test that belongs to none.
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "TR330006100519786457841326", "SA0380000000608010167519", "AE070331234567890123456"]
+    assert pii.redact(" ".join(numbers)) == " ".join(["[IBAN]"] * 5)
+    assert pii.redact(f"AB12 {numbers[0]} {numbers[0]}") == "AB12 [IBAN] [IBAN]"
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("text is not null and lang is not null")
     network = language.train_on(docs.where("doc_id % 4 != 2"))

@@ -31,9 +31,15 @@ SSN = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Length of account numbers by country code.
 IBAN_LENGTHS = {
-    "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
-    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20,
-    "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24,
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20,
+    "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19,
+    "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29,
+    "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24,
+    "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+    "YE": 30,
 }
 #: Words that make a kind likelier if they stand near a span.
 CONTEXT = {
@@ -72,6 +78,20 @@ def emails(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def accounts(text: str) -> list[tuple[int, int]]:
+    """Spans of account numbers; the search goes on where a number ends, or one character after a start that has none."""
+    out, m = [], IBAN.search(text)
+    while m:
+        at = m.start() + 1
+        # The pattern may run on into the next word or number; the country tells where the number ends.
+        marks = [i for i, c in enumerate(m[0]) if c != " "][:IBAN_LENGTHS.get(m[0][:2], 0)]
+        if marks and len(marks) == IBAN_LENGTHS[m[0][:2]] and mod97("".join(m[0][i] for i in marks)):
+            at = m.start() + marks[-1] + 1
+            out.append((m.start(), at))
+        m = IBAN.search(text, at)
+    return out
+
+
 def _candidates(text: str):
     yield from (("email", s, e) for s, e in emails(text))
     for m in IP.finditer(text):
@@ -84,11 +104,7 @@ def _candidates(text: str):
     for m in PHONE.finditer(text):
         if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        # The pattern may run on into the next word; the country tells where the number ends.
-        marks = [i for i, c in enumerate(m[0]) if c != " "][:IBAN_LENGTHS.get(m[0][:2], 0)]
-        if marks and len(marks) == IBAN_LENGTHS[m[0][:2]] and mod97("".join(m[0][i] for i in marks)):
-            yield "iban", m.start(), m.start() + marks[-1] + 1
+    yield from (("iban", s, e) for s, e in accounts(text))
     for m in SSN.finditer(text):
         if m[0][:3] not in ("000", "666") and m[0][0] != "9" and m[0][4:6] != "00" and m[0][-4:] != "0000":
             yield "ssn", *m.span()
