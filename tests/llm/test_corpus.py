@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, packing, passages, pii, urls, warc
 from tvlens.llm.linking import near_classes
@@ -155,6 +156,18 @@ def test_language_of_held_out_documents(spark):
     assert language.predict(network, [None, "", "12 !!"]) == (["und"] * 3, [0.0] * 3)
 
 
+def test_texts_in_several_languages_stay(spark):
+    # Made up for the test: three languages of words from alphabets of their own.
+    draw = random.Random(6)
+    write = lambda letters, n: " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
+    a, b, c = "abcdefgh", "ijklmnop", "qrstuvwx"
+    rows = [(i, write((a, b, c)[i % 3], 200), "abc"[i % 3]) for i in range(90)]
+    mixed = " ".join([write(a, 430), write(b, 430), write(c, 430)])
+    rows += [(100, mixed, None), (101, mixed, "a"), (102, "12 !!", "a"), (103, None, "a"), (104, write(c, 200), None)]
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS + ", lang string"), "").collect()}
+    assert set(kept) == {*range(90), 100, 101, 104} and kept[101] == "a" and kept[104] == "c"
+
+
 def test_weighted_signatures_are_unbiased():
     draw, errors = np.random.default_rng(0), []
     for _ in range(200):

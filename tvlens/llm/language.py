@@ -143,20 +143,24 @@ def train_on(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Network:
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def predict(network: Network, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """Language and probability of each text, over all its windows.
+def judge(network: Network, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+    """Language and probability of each text, over all its windows, and how clear the windows are.
 
-    Null, texts without a letter and any text if no language was learned give ``und`` and 0.
+    That is the mean probability of each window's own best language, so a text in several languages
+    is as clear as its parts. Null, texts without a letter and any text if no language was learned
+    give ``und`` and 0.
     """
-    found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    found, scores, clear = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
     known = len(network.languages)
     pending: list[tuple[int, np.ndarray]] = []
-    totals = np.zeros((len(texts), known))
+    totals, best_of_each = np.zeros((len(texts), known)), np.zeros(len(texts))
 
     def flush() -> None:
         windows = np.concatenate([w for _, w in pending])
         owner = np.repeat([i for i, _ in pending], [len(w) for _, w in pending])
-        np.add.at(totals, owner, network.probabilities(windows) * (letters(windows) + 1e-3)[:, None])
+        weighted = network.probabilities(windows) * (letters(windows) + 1e-3)[:, None]
+        np.add.at(totals, owner, weighted)
+        np.add.at(best_of_each, owner, weighted.max(axis=1))
         pending.clear()
 
     held = 0
@@ -174,16 +178,21 @@ def predict(network: Network, texts: list[str | None]) -> tuple[list[str], list[
     for i in spoken:
         best = int(totals[i].argmax())
         found[i], scores[i] = network.languages[best], float(min(1.0, totals[i][best] / totals[i].sum()))
-    return found, scores
+        clear[i] = float(min(1.0, best_of_each[i] / totals[i].sum()))
+    return found, scores, clear
+
+
+def predict(network: Network, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """Language and probability of each text as ``judge`` finds them."""
+    return judge(network, texts)[:2]
 
 
 def language_of(text: Column, network: Network) -> Column:
-    """Struct of ``lang`` and ``score`` for a text column."""
+    """Struct of ``lang``, ``score`` and ``clear`` for a text column, as ``judge`` finds them."""
 
-    @F.pandas_udf("struct<lang:string,score:double>")
+    @F.pandas_udf("struct<lang:string,score:double,clear:double>")
     def named(texts: pd.Series) -> pd.DataFrame:
-        found, scores = predict(network, texts.tolist())
-        return pd.DataFrame({"lang": found, "score": scores})
+        return pd.DataFrame(dict(zip(("lang", "score", "clear"), judge(network, texts.tolist()), strict=True)))
 
     # Otherwise a filter on the result would have the network run twice.
     return named.asNondeterministic()(text)
