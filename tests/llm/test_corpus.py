@@ -156,6 +156,13 @@ def test_language_of_held_out_documents(spark):
     assert language.predict(network, [None, "", "12 !!"]) == (["und"] * 3, [0.0] * 3)
 
 
+def test_training_takes_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "train", lambda texts, languages: (texts, languages))
+    rows = [(f"text {i % 9}", lang) for i in range(90) for lang in "ab"]
+    texts, languages = language.train_on(spark.createDataFrame(rows, "text string, lang string"), 6)
+    assert languages == ["a"] * 6 + ["b"] * 6 and len(set(texts[:6])) == len(set(texts[6:])) == 6
+
+
 def test_texts_in_several_languages_stay(spark):
     # Made up for the test: three languages of words from alphabets of their own.
     draw = random.Random(6)

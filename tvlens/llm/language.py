@@ -129,15 +129,15 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, batch: int =
 
 
 def train_on(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Network:
-    """Trains on ``text`` and ``lang`` of at most ``sample_texts`` rows of each language.
+    """Trains on ``text`` and ``lang`` of at most ``sample_texts`` different texts of each language.
 
-    Rows are taken in order of a hash of the text, and of each text a stretch of ``SAMPLE_CHARS``
+    Texts are taken in order of a hash of the text, and of each text a stretch of ``SAMPLE_CHARS``
     characters from a hashed place, so that the driver gets a bounded number of characters.
     """
     place = F.xxhash64("text")
     start = F.pmod(place, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int") + 1
     ranked = (labelled.where("text is not null and lang is not null")
-              .select("lang", place.alias("place"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
+              .select("lang", place.alias("place"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).distinct()
               .withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy("place", "text"))))
     rows = ranked.where(F.col("rank") <= sample_texts).orderBy("lang", "rank").select("lang", "text").collect()
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
