@@ -115,3 +115,11 @@ def test_segments_cover_every_contract(spark):
     profiles = learning.contract_segment_profiles(spark, root)
     assert rows.count() == rows.select("Contract").distinct().count() > 0
     assert 1 < profiles.count() <= 4
+
+
+def test_repair_passes_over_forms_with_other_digits(spark):
+    """Keywords made up for the test."""
+    from tvlens.operators import repair
+    rows = spark.createDataFrame([(k, k, n) for k, n in (("phim bo1", 1000), ("phim bom", 100), ("phim box", 1))], "keyword string, keyword_norm string, n long")
+    got = {r["keyword"]: r["repaired"] for r in repair.repair_spelling(rows).collect()}
+    assert got == {"phim bo1": "phim bo1", "phim bom": "phim bom", "phim box": "phim bom"}

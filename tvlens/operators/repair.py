@@ -27,13 +27,15 @@ def _corrections(norms: DataFrame) -> DataFrame:
     dels = deletions(norms.select("keyword_norm"), MIN_TYPO_LENGTH)
     spacing = norms.select("keyword_norm", F.md5(F.regexp_replace("keyword_norm", " ", "")).alias("key"))
     replaced = dels.select("keyword_norm", F.concat_ws(":", F.col("pos").cast("string"), "deleted").alias("key"))
-    keyed = spacing.unionByName(replaced).join(norms, "keyword_norm")
+    digits = lambda c: F.regexp_replace(c, "[^0-9]+", "")
+    # Forms with other digits are no corrections, so the most searched is taken among those with the same.
+    keyed = (spacing.unionByName(replaced).withColumn("key", F.concat_ws(":", "key", digits("keyword_norm")))
+             .join(norms, "keyword_norm"))
     top = keyed.groupBy("key").agg(F.max(F.struct("n", "keyword_norm")).alias("top"), F.count("*").alias("members")).where("members > 1")
     same_key = keyed.join(top, "key").select("keyword_norm", F.col("top.keyword_norm").alias("other"))
     shorter = long_enough.select(F.md5("keyword_norm").alias("deleted"), F.col("keyword_norm").alias("other"))
     inserted = dels.join(shorter, "deleted").select("keyword_norm", "other")
     near = same_key.unionByName(inserted).unionByName(inserted.select(F.col("other").alias("keyword_norm"), F.col("keyword_norm").alias("other")))
-    digits = lambda c: F.regexp_replace(c, "[^0-9]+", "")
     return (near.where((F.col("other") != F.col("keyword_norm")) & (digits("other") == digits("keyword_norm")))
             .join(norms, "keyword_norm").join(norms.select(F.col("keyword_norm").alias("other"), F.col("n").alias("more")), "other")
             .where(F.col("more") >= CLEARLY_MORE * F.col("n")).groupBy("keyword_norm")
