@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out labels, on small rows made up for the tests."""
 
+import collections
 import hashlib
 import os
 import random
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, packing, passages, pii, urls, warc
-from tvlens.llm.linking import near_classes
+from tvlens.llm import bagminhash, fingerprints, language, linking, mixing, neighbours, overlap, packing, passages, pii, urls, warc
 from tvlens.llm.words import WORD_PATTERN, chunks
 
 WORD = re.compile(WORD_PATTERN)
@@ -199,12 +199,59 @@ def test_near_duplicates_join_one_class(spark, classes):
     assert classes(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_near_classes_follow_links_between_joined_and_other_members(spark):
-    # All share one key; texts are alike if their lengths differ by one, so only a chain joins them.
-    rows = [(i, "x" * i) for i in [*range(1, 31), *range(40, 43), 50]]
-    alike = lambda a, b: (F.abs(F.length(a) - F.length(b)) <= 1).cast("double")
-    got = dict(near_classes(spark.createDataFrame(rows, DOCS), [lambda text: F.array(F.lit(7))], alike, 0.8).collect())
-    assert got == {i: 1 if i <= 30 else 40 if i < 50 else 50 for i, _ in rows}
+@pytest.mark.parametrize("room", [4096, 12])
+def test_near_classes_follow_links_between_joined_and_other_members(spark, room, monkeypatch):
+    # All share one key; texts are alike if they start at most 8 words apart, so only a chain joins them.
+    monkeypatch.setattr(linking, "MOST_BITMAPS", room)
+    monkeypatch.setattr(linking, "MOST_ELEMENTS", room * 100)
+    starts = [*range(0, 240, 8), *range(300, 324, 8), *range(400, 1200, 10)]
+    rows = [(i, " ".join(f"w{j}" for j in range(s, s + 100))) for i, s in enumerate(starts)]
+    random.Random(3).shuffle(rows)
+    near = linking.near_classes(spark.createDataFrame(rows, DOCS), lambda chunk: [np.array([7])] * len(chunk), np.unique, 0.85)
+    got = {r["doc_id"]: r["class_id"] for r in near.collect()}
+    assert got == {i: 0 if i < 30 else 30 if i < 33 else i for i, _ in rows}
+
+
+def edited_copies(seed, n, size=170, least=1, most=8):
+    """Copies of earlier copies, each with some words changed."""
+    draw = random.Random(seed)
+    texts = [words(seed, size)]
+    while len(texts) < n:
+        copy = list(draw.choice(texts))
+        for _ in range(draw.randrange(least, most)):
+            copy[draw.randrange(len(copy))] = f"n{draw.randrange(10**9)}"
+        texts.append(copy)
+    return texts
+
+
+def components(n, linked):
+    """Smallest member reachable from each of ``n``, by brute force."""
+    found = list(range(n))
+    for i in range(n):
+        for j in range(i):
+            if linked(i, j) and found[i] != found[j]:
+                low, high = sorted((found[i], found[j]))
+                found = [low if f == high else f for f in found]
+    return found
+
+
+def test_documents_linked_by_ngrams_like_brute_force(spark):
+    texts = edited_copies(1, 300) + edited_copies(2, 60, 12, 0, 2) + [words(i, i % 6) for i in range(40)]
+    texts += [[w.upper() for w in texts[5]], texts[7] * 2, texts[7] * 3]
+    sets = [{tuple(w.lower() for w in t[i:i + 4]) for i in range(max(1, len(t) - 3))} if t else set() for t in texts]
+    want = components(len(texts), lambda i, j: 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0)
+    rows = [(i, " ".join(t) if t else None) for i, t in enumerate(texts)]
+    got = {r[0]: tuple(r[1:]) for r in overlap.linked_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, want, strict=True))}
+    assert len(set(want)) > 100 and overlap.linked_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_near_duplicates_in_a_dense_group_like_brute_force(spark):
+    texts = edited_copies(4, 300)
+    bags = [collections.Counter(tuple(t[i:i + 5]) for i in range(len(t) - 4)) for t in texts]
+    want = components(len(texts), lambda i, j: (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total())
+    got = dict(bagminhash.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)).collect())
+    assert sum(got[i] == c for i, c in enumerate(want)) > 290
 
 
 def test_next_documents_and_edits(spark):

@@ -12,16 +12,12 @@ the latest register. All texts of a chunk are worked on at once in numpy.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tvlens.llm.linking import near_classes
-from tvlens.llm.words import CHUNK_BYTES, chunks, mix64, shingles
+from tvlens.llm.words import mix64, shingles
 
 BANDS, ROWS = 24, 5
-#: Keys for documents that share the first ones with unlike texts; as many as it takes to find alike pairs as surely.
-FINE_BANDS, FINE_ROWS = 90, 10
 SIMILARITY = 0.8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Points drawn at once, in all and for one process.
@@ -74,47 +70,19 @@ def bag(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingles(hashes), return_counts=True)
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the smaller counts over sum of the larger ones; 1 for two empty bags."""
-    total = a[1].sum() + b[1].sum()
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    return float(shared / (total - shared)) if total else 1.0
+def occurrences(hashes: np.ndarray) -> np.ndarray:
+    """A text's shingles as a set: the second, third and later occurrences of a shingle are elements of their own.
 
+    The Jaccard similarity of two such sets is the weighted one of the bags.
+    """
+    found, counts = bag(hashes)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(mix64(np.repeat(found, counts) + nth.astype(np.uint64) * STEP))
 
-def bag_bands(text: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """Band keys of a text column; none for a text without words."""
-
-    def keys(texts: pd.Series) -> pd.Series:
-        out = []
-        for chunk in chunks(texts.tolist()):
-            found = band_keys(signatures([bag(h) for h in chunk], bands * rows), rows)
-            out += [k if len(h) else k[:0] for k, h in zip(found, chunk, strict=True)]
-        return pd.Series(out, dtype=object)
-
-    return F.pandas_udf(keys, "array<long>")(text)
-
-
-def bag_likeness(a: Column, b: Column) -> Column:
-    """Weighted Jaccard similarity of the shingles of two text columns."""
-
-    def settle(pairs: list[tuple[str, str]], texts: dict[str, None]) -> list[float]:
-        bags = dict(zip(texts, (bag(h) for chunk in chunks(list(texts)) for h in chunk), strict=True))
-        return [weighted_jaccard(bags[one], bags[other]) for one, other in pairs]
-
-    def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        # A text that many pairs hold is hashed once for each ``CHUNK_BYTES`` of different texts.
-        out, pairs, texts, size = [], [], {}, 0
-        for pair in zip(left, right, strict=True):
-            size += sum(len(t) for t in pair if t not in texts)
-            texts |= dict.fromkeys(pair)
-            pairs.append(pair)
-            if size >= CHUNK_BYTES:
-                out += settle(pairs, texts)
-                pairs, texts, size = [], {}, 0
-        return pd.Series(out + settle(pairs, texts), dtype="float64")
 
-    return F.pandas_udf(compared, "double")(a, b)
+def bag_bands(chunk: list[np.ndarray]) -> list[np.ndarray]:
+    """Band keys of texts given as word hashes."""
+    return list(band_keys(signatures([bag(h) for h in chunk])))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -123,4 +91,4 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     A text with fewer than five words is one shingle. At a similarity of 0.8 a pair shares a band
     with a probability of 0.9999. See ``near_classes`` for nulls, empty texts and copies.
     """
-    return near_classes(docs, [bag_bands, lambda text: bag_bands(text, FINE_BANDS, FINE_ROWS)], bag_likeness, similarity)
+    return near_classes(docs, bag_bands, occurrences, similarity).select("doc_id", "class_id")

@@ -53,40 +53,21 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def minhash_bands(text: Column) -> Column:
-    """Band keys of a text column, five permutations each; none for a text without words."""
-
-    def keys(texts: pd.Series) -> pd.Series:
-        out = []
-        for chunk in chunks(texts.tolist()):
-            for h in chunk:
-                rows = minhash(h)[:BANDS * 5].reshape(BANDS, 5)
-                key = np.arange(BANDS, dtype=np.uint64)
-                for i in range(5):
-                    key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
-                out.append(key.view(np.int64)[:BANDS if len(h) else 0])
-        return pd.Series(out, dtype=object)
-
-    return F.pandas_udf(keys, "array<long>")(text)
-
-
-def jaccard(a: Column, b: Column) -> Column:
-    """Jaccard similarity of the sets of shingles of two text columns; 1 for two texts without words."""
-
-    def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for one, other in zip(left, right, strict=True):
-            x, y = (np.unique(shingles(hash_words(t))) for t in (one, other))
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(shared / (len(x) + len(y) - shared) if len(x) + len(y) else 1.0)
-        return pd.Series(out, dtype="float64")
-
-    return F.pandas_udf(compared, "double")(a, b)
+def minhash_bands(chunk: list[np.ndarray]) -> list[np.ndarray]:
+    """Band keys, five permutations each, of texts given as word hashes."""
+    out = []
+    for h in chunk:
+        rows = minhash(h)[:BANDS * 5].reshape(BANDS, 5)
+        key = np.arange(BANDS, dtype=np.uint64)
+        for i in range(5):
+            key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
+        out.append(key.view(np.int64))
+    return out
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document, by Jaccard similarity of five-word shingles."""
-    return near_classes(docs, [minhash_bands], jaccard, similarity)
+    return near_classes(docs, minhash_bands, lambda h: np.unique(shingles(h)), similarity).select("doc_id", "class_id")
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, packing, passages, pii, urls, warc
+from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, overlap, packing, passages, pii, urls, warc
 from tvlens.session import cut_lineage, new_work_dir
 
 
@@ -92,6 +92,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.edit_report(_table(spark, root, "documents").select("doc_id", "text"), parts)
 
 
+def ngram_linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents that each one is linked with by common four-word runs."""
+    return overlap.linked_documents(_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat a 50-word passage of an earlier one, and a digest of the rest."""
     kept = passages.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))

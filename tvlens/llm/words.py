@@ -56,11 +56,15 @@ def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, mix64(hashes ^ (ends - starts).astype(np.uint64) * np.uint64(BASE))
 
 
-def joined(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of texts: their bytes with a line feed after each, and where each text ends. Null is empty."""
+def joined(texts: list[str | None], fold: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of texts: their bytes with a line feed after each, and where each text ends. Null is empty.
+
+    ``fold`` puts A-Z in lower case and leaves other letters.
+    """
     held, size = [], 0
     for text in texts:
-        held.append((text or "").encode("utf-8", "replace"))
+        data = (text or "").encode("utf-8", "replace")
+        held.append(data.lower() if fold else data)
         size += len(held[-1])
         if size >= CHUNK_BYTES:
             yield _join(held)
@@ -73,9 +77,9 @@ def _join(held: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join([*held, b""]), np.uint8), np.cumsum([len(h) + 1 for h in held])
 
 
-def chunks(texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+def chunks(texts: list[str | None], fold: bool = False) -> Iterator[list[np.ndarray]]:
     """Word hashes of each text, in order, in chunks of texts."""
-    for data, text_ends in joined(texts):
+    for data, text_ends in joined(texts, fold):
         starts, _, hashes = find_words(data)
         yield np.split(hashes, np.searchsorted(starts, text_ends[:-1]))
 
