@@ -156,7 +156,8 @@ def _links(members: DataFrame, contents: DataFrame, least: float, room: int, ele
     own, some = F.pmod(F.xxhash64("id"), "slots"), F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) / (1 << 30) < room / 8 / F.col("load")
     every = F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1)
     dealt = rows.withColumn("slot", F.explode(F.when((F.col("slots") > 1) & some, every).otherwise(F.array(own))))
-    tiled = lambda tiles: cut_lineage(_compare(tiles.select("group", "band", "slot", "id", "size").join(contents, "id"), least, elements, fold))
+    # The tiles are written first: their size is then known, and where they are few, contents need not be shuffled to join them.
+    tiled = lambda tiles: cut_lineage(_compare(cut_lineage(tiles.select("group", "band", "slot", "id", "size")).join(contents, "id"), least, elements, fold))
     found = tiled(dealt)
     if groups.where("slots > 1").isEmpty():
         return found
@@ -174,6 +175,12 @@ def _links(members: DataFrame, contents: DataFrame, least: float, room: int, ele
     return found.unionByName(tiled(again))
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows (``group``, ``id``) whose group has several members."""
+    groups = cut_lineage(keys.groupBy("group").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("group"))
+    return keys.join(groups, "group")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``id`` and ``class``, its smallest id, of every linked document."""
     found = connected_components(links.select(F.col("leader").alias("u"), F.col("id").alias("v")))
@@ -211,7 +218,8 @@ def near_classes(docs: DataFrame, band_keys: Callable[[list[np.ndarray]], list[n
     copies = signed if empty_alike else signed.withColumn("copy", F.when(F.col("size") > 0, F.col("copy")).otherwise(F.col("id").cast("string").cast("binary")))
     firsts = cut_lineage(copies.groupBy("copy").agg(F.min("id").alias("first")))
     signs = cut_lineage(signed.where("size > 0").join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
-    close = _links(signs.select(F.explode("keys").alias("group"), "id", "size"), signs.select("id", "bits"), least, MOST_BITMAPS)
+    shared = cut_lineage(_shared(signs.select(F.explode("keys").alias("group"), "id")))
+    close = _links(shared.join(signs.select("id", "size"), "id"), signs.select("id", "bits"), least, MOST_BITMAPS)
     regions = _components(close).withColumnRenamed("class", "group").join(signs.select("id", "size"), "id")
     alike = _links(regions, docs, least, MOST_ELEMENTS, elements, fold)
     classes = cut_lineage(firsts.join(_components(alike).withColumnRenamed("id", "first"), "first", "left")

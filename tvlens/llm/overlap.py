@@ -17,7 +17,7 @@ from tvlens.llm.linking import near_classes
 from tvlens.llm.words import mix64, shingles
 
 GRAM, LEAST = 4, 0.85
-BANDS, ROWS = 36, 5
+BANDS, ROWS = 29, 4
 MULTIPLIERS = np.random.default_rng(31).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, overlap, packing, passages, pii, urls, warc
+from tvlens.llm import bagminhash, fingerprints, language, mixing, neighbours, overlap, packing, passages, periodic, phrases, pii, urls, warc
 from tvlens.session import cut_lineage, new_work_dir
 
 
@@ -106,3 +106,21 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many stretches of each document repeat themselves, the longest one, and digests of all and of the rest."""
+    found = periodic.collapse_runs(docs)
+    line = lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string"))
+    # The greatest is the longest, then the first, then the one with the shortest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return (found.withColumn("best", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256")))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents").select("lang", "text"))

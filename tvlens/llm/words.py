@@ -6,7 +6,7 @@ of many texts at once, without a Python object for each. Hashes are the same in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -35,12 +35,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def run_polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial in ``BASE`` of the values of each run, as a difference of running sums; mix before use."""
+def polynomials(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function of starts and ends that gives a polynomial in ``BASE`` of the values of each run; mix before use."""
     size = 1 << max(12, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 2**64), size)[starts]
+    inverse = _powers(pow(BASE, -1, 2**64), size)
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def run_polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial in ``BASE`` of the values of each run, as a difference of running sums; mix before use."""
+    return polynomials(data)(starts, ends)
 
 
 def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
