@@ -25,8 +25,11 @@ from tvlens.llm.words import find_words, joined, mix64
 from tvlens.session import cut_lineage
 
 DIMS, BITS, FEATURES = 3, 20, 4096
-#: Words whose tokens a worker remembers, a bound on its memory.
-MOST_WORDS = 1_000_000
+#: Units whose tokens a worker remembers, a bound on its memory, and how many new ones are tokenized at once.
+MOST_UNITS, AT_ONCE = 500_000, 1000
+#: What the last token of a word ends with.
+WORD_END = "</w>"
+LETTERS, MARKS = np.isin(np.arange(256), list(range(97, 123))), np.isin(np.arange(256), list(b'.,;:!?()"-'))
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -65,11 +68,24 @@ def places(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return hilbert_key(np.clip((np.tanh(2 * means.round(9)) + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1))
 
 
+def split_units(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts in lower case with a space between letters and the punctuation next to them, and where they now end.
+
+    More words are then the same. Only A-Z is folded; texts that may name a special token stay as they are.
+    """
+    if b"<|" in (raw := data.tobytes()):
+        return data, text_ends
+    data = np.frombuffer(raw.lower(), np.uint8)
+    letter, mark = LETTERS[data], MARKS[data]
+    cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    return np.insert(data, cuts, 32), text_ends + np.searchsorted(cuts, text_ends)
+
+
 class CachedTokenizer:
-    """Token ids of texts, tokenizing a word only when it is first met.
+    """Token ids of texts, tokenizing a unit (a word or the punctuation next to it) only when it is first met.
 
-    Right for tokenizers that drop white space and never join words, as those do that end words
-    with a mark; special tokens are added nowhere. What is known starts anew after ``MOST_WORDS``.
+    Right for tokenizers that fold A-Z, drop white space, part letters from punctuation and never join words, as
+    those do that end words with a mark; special tokens are added nowhere. What is known starts anew after ``MOST_UNITS``.
     """
 
     def __init__(self, path: str):
@@ -77,25 +93,43 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:
-        """Drop all words."""
+        """Drop all units."""
         self.slots: dict[int, int] = {}
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, words: list[str], hashes: list[int]) -> None:
-        """Tokenize words that are new."""
-        coded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(c) for c in coded], dtype=np.int64)])
+    def _together(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Ids of words of letters only, which are never split further, one after the other, and how many each has."""
+        ids = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.last[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._apart(words)
+
+    def _apart(self, units: list[str]) -> tuple[list[int], np.ndarray]:
+        """The same for any units."""
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        return list(chain.from_iterable(coded)), np.array([len(c) for c in coded], np.int64)
+
+    def learn(self, units: list[str], hashes: list[int]) -> None:
+        """Tokenize units that are new."""
+        plain = np.array([u.isalpha() and u.lower().isalpha() for u in units])
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]).tolist()
+        words, others = [units[i] for i in order[:plain.sum()]], [units[i] for i in order[plain.sum():]]
+        coded = [self._together(words[i:i + AT_ONCE]) for i in range(0, len(words), AT_ONCE)] + [self._apart(others)]
+        self.slots.update(zip((hashes[i] for i in order), range(len(self.slots), len(self.slots) + len(units)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids for ids, _ in coded), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([n for _, n in coded]))])
 
     def encode(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk in one array, and where each text ends in it."""
+        data, text_ends = split_units(data, text_ends)
         begins, ends, hashes = find_words(data)
         codes, distinct = pd.factorize(hashes)
-        if len(self.slots) > MOST_WORDS:
+        if len(self.slots) > MOST_UNITS:
             self.forget()
         known = list(map(self.slots.get, keys := distinct.tolist()))
         if new := [i for i, slot in enumerate(known) if slot is None]:
