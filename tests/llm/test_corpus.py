@@ -147,6 +147,14 @@ def test_account_numbers_next_to_each_other():
     assert pii.redact(f"AB12 {numbers[0]} {numbers[0]}") == "AB12 [IBAN] [IBAN]"
 
 
+def test_secrets_need_a_word_near_them():
+    # Strings made up for the test; none opens anything.
+    key = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"
+    assert pii.redact(f'token = "{key}"; API_KEY: Zk3Qx9Lm2Vb7Tn4Rw8Yp=') == 'token = "[SECRET]"; API_KEY: [SECRET]'
+    plain = [f"commit {key}", "the key is in /home/user/notes/2021/january-report", "password: correct-horse-battery-staple", "token 1234567890123456789"]
+    assert [pii.redact(t) for t in plain] == plain
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("text is not null and lang is not null")
     network = language.train_on(docs.where("doc_id % 4 != 2"))

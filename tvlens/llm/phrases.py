@@ -82,7 +82,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                     known[1] += n
                 else:
                     held[lang, key] = [text[a:b], n]
-            if len(held) > HELD:
+            if len(held) > HELD // 4:
                 yield send(held)
                 held = {}
         yield send(held)
@@ -153,7 +153,7 @@ def count_longer(texts: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame
                         known[1] += n
                     else:
                         held[lang, key] = [b" ".join([text[starts[j]:ends[j]] for j in range(i, i + size)]), n]
-            if len(held) > HELD:
+            if len(held) > HELD // 4:
                 yield send(held)
                 held = {}
         yield send(held)

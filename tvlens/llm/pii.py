@@ -1,10 +1,10 @@
 """Personal data in text: patterns propose spans, checksums confirm them, context words score them.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers count as found once
-their own check holds (parts of an address in range, the Luhn digit, the number of digits). Two
-further kinds look like ordinary numbers and need more: account numbers (IBAN) must have the length
-of their country and the right remainder modulo 97, and social security numbers are kept only if
-words near them speak of one. Texts are searched whole, in time proportional to their length.
+their own check holds (parts of an address in range, the Luhn digit, the number of digits). Three
+kinds more look like ordinary text and need more: account numbers (IBAN) must have the length
+of their country and the right remainder modulo 97; social security numbers, and secrets such as access tokens (long
+strings that mix letters and digits as if drawn at random), are kept only if words near them speak of one. Texts are searched whole, in time proportional to their length.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "ssn")
+KINDS = (*BASE_KINDS, "iban", "ssn", "secret")
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -28,6 +28,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}")
 SSN = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+SECRET = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+#: Where a string goes on with another kind of character: small letter, capital or digit.
+CHANGE = re.compile(r"[a-z][^a-z]|[A-Z][^A-Z]|[0-9][^0-9]")
 
 #: Length of account numbers by country code.
 IBAN_LENGTHS = {
@@ -47,9 +50,10 @@ CONTEXT = {
     "card": ("card", "visa", "mastercard", "credit", "debit", "pay"),
     "phone": ("phone", "tel", "call", "mobile", "fax"), "iban": ("iban", "account", "bank", "transfer"),
     "ssn": ("ssn", "social security", "tax id"),
+    "secret": ("token", "key", "api_?key", "secret", "password", "passwd", "credential", "bearer"),
 }
 #: Score of a confirmed span, what context adds, and the least score of the kinds beyond the base ones.
-PRIOR = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
+PRIOR = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3, "secret": 0.3}
 CONTEXT_BONUS, CONTEXT_CHARS, LEAST_SCORE = 0.2, 50, 0.5
 
 
@@ -92,6 +96,11 @@ def accounts(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def looks_random(text: str) -> bool:
+    """Whether letters and digits mix as often as in a drawn string; words, dates and paths do so rarely."""
+    return 5 * len(CHANGE.findall(text)) >= len(text) and any(map(str.isdigit, text)) and any(map(str.isalpha, text))
+
+
 def _candidates(text: str):
     yield from (("email", s, e) for s, e in emails(text))
     for m in IP.finditer(text):
@@ -108,6 +117,9 @@ def _candidates(text: str):
     for m in SSN.finditer(text):
         if m[0][:3] not in ("000", "666") and m[0][0] != "9" and m[0][4:6] != "00" and m[0][-4:] != "0000":
             yield "ssn", *m.span()
+    for m in SECRET.finditer(text):
+        if looks_random(m[0]):
+            yield "secret", *m.span()
 
 
 def find(text: str | None) -> list[tuple[str, int, int, float]]:
