@@ -15,8 +15,8 @@ from tvlens.sinks.tables import path_exists
 from tvlens.sources.tables import read_table
 
 ENRICHED_TABLE = "customer_most_searched_categories"
-ENRICHED_COLUMN_TYPES = ("user_id INT, June_Most_Search VARCHAR(255), July_Most_Search VARCHAR(255), "
-                         "June_Category VARCHAR(255), July_Category VARCHAR(255)")
+#: Characters that a text column of the database table has at least, and at most; longer ones get the database's own long type.
+LEAST_WIDTH, MOST_WIDTH = 255, 4000
 
 
 def replies(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +51,14 @@ def enrichment_frame(spark: SparkSession, root: str) -> DataFrame:
     return labels.attach_genres(comparison, dictionary)
 
 
+def column_types(table: DataFrame) -> str:
+    """Types of a database table whose text columns hold the longest value of each."""
+    texts = [c for c, t in table.dtypes if t == "string"]
+    longest = table.agg(*[F.max(F.length(c)).alias(c) for c in texts]).first()
+    widths = {c: max(LEAST_WIDTH, longest[c] or 0) for c in texts}
+    return ", ".join(["user_id INT"] + [f"{c} VARCHAR({w})" for c, w in widths.items() if w <= MOST_WIDTH])
+
+
 def run_genre_enrichment(spark: SparkSession, root: str, out_dir: str | None = None,
                          jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Attach genres, export CSV and replace the database table; returns the published rows.
@@ -64,7 +72,7 @@ def run_genre_enrichment(spark: SparkSession, root: str, out_dir: str | None = N
     table = enriched.withColumn("user_id", F.col("user_id").cast("int"))
     # Spark binds a null string as CLOB for Derby, which a VARCHAR column rejects: there the
     # text columns keep Derby's default type.
-    types = "user_id INT" if url.startswith("jdbc:derby:") else ENRICHED_COLUMN_TYPES
+    types = "user_id INT" if url.startswith("jdbc:derby:") else column_types(table)
     replace_table(table, url, ENRICHED_TABLE, jdbc_properties, column_types=types)
     return enriched
 
@@ -178,12 +186,13 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_classification(spark: SparkSession, root: str, client_factory, model: str,
-                       reply_log: str | None = None, concurrency: int = 2, batches_per_commit: int = 8) -> DataFrame:
-    """Classify the pending keywords and append every reply to the reply log.
+                       reply_log: str | None = None, concurrency: int = 2, continues: int | None = None) -> DataFrame:
+    """Classify the pending keywords and append every reply to the reply log as it arrives.
 
     The reply log starts as a copy of the given replies in the work folder (or is the Parquet
-    folder ``reply_log``). Replies are appended every ``batches_per_commit`` requests, so a job
-    that stops loses no more than those, and a restart sends only keywords still pending. Returns the replies of this run.
+    folder ``reply_log``). A job that stops loses only the requests under way. The next one sends the keywords
+    still without a label; if it ``continues`` a run, given by its first batch number, it leaves out all
+    that the run got a reply for, labelled or not. Returns the replies of this run.
     """
     reply_log = reply_log or f"{new_work_dir(spark, 'reply-log')}/replies"
     if not path_exists(spark, reply_log):
@@ -191,12 +200,12 @@ def run_classification(spark: SparkSession, root: str, client_factory, model: st
     logged = spark.read.schema(classify.REPLY_SCHEMA).parquet(reply_log)
     vocab = cut_lineage(vocabulary_frame(spark, root))
     pending = labels.pending_keywords(vocab, labels.label_dictionary(logged))
+    if continues is not None:
+        answered = logged.where((F.col("batch_no") >= continues) & F.col("reply").isNotNull())
+        pending = pending.join(answered.select(F.explode("keywords").alias("keyword")).distinct(), "keyword", "left_anti")
     first = int(logged.agg(F.max("batch_no")).first()[0] or 0) + 1
     requests = cut_lineage(classify.build_requests(classify.batch_keywords(pending, presets.BATCH_SIZE, first)))
-    last = requests.agg(F.max("batch_no")).first()[0] or 0
-    for start in range(first, last + 1, batches_per_commit):
-        some = requests.where(F.col("batch_no").between(start, start + batches_per_commit - 1))
-        classify.infer(some, client_factory, model, concurrency).write.mode("append").parquet(reply_log)
+    classify.infer(requests, client_factory, model, concurrency, log=reply_log).write.format("noop").mode("overwrite").save()
     return spark.read.schema(classify.REPLY_SCHEMA).parquet(reply_log).where(F.col("batch_no") >= first)
 
 

@@ -166,12 +166,12 @@ def next_search_suggestions(spark: SparkSession, root: str) -> DataFrame:
 def search_comparison_from_folders(spark: SparkSession, folders: str, out_dir: str | None = None) -> DataFrame:
     """The June and July comparison from the daily search folders, exported as CSV with the newest users first.
 
-    Rows without a user come last, June's before July's. The export numbers its rows in ``position``, so
-    that whoever reads its files in parallel can restore the order. Returns the export read back.
+    Rows without a user come last, June's before July's. The files, by name, and the rows in them are in
+    this order, which ``position`` also numbers. Returns the export read back.
     """
     out_dir = out_dir or f"{new_work_dir(spark, 'search-comparison')}/csv"
     june, july = (F.col(f"{p}_Most_Search") for p in presets.SEARCH_PERIODS)
     found = search.compare_periods(read_period_folders(spark, folders, presets.SEARCH_PERIODS), list(presets.SEARCH_PERIODS))
     numbered = number_rows(found, [F.col("user_id").desc_nulls_last(), june.isNull(), july.isNotNull()], "position")
-    write_csv(numbered.select("position", *found.columns), out_dir)
+    write_csv(numbered.select("position", *found.columns).orderBy("position"), out_dir)
     return read_csv(spark, out_dir, "position bigint, user_id bigint, June_Most_Search string, July_Most_Search string")
