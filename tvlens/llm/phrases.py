@@ -6,7 +6,7 @@ task holds the whole stripe of a frequent word. The merged stripes give all that
 phrase, the total of a prefix, and the most frequent phrase that contains another one.
 
 A phrase can only be frequent if its parts are. So words are counted first, then pairs of
-frequent words, then longer phrases of frequent pairs. The tasks know frequent parts from a
+frequent words, then triples of frequent pairs, then longer phrases of frequent triples. The tasks know frequent parts from a
 bitmap of bounded size; what it lets through by mistake is counted, too, and goes with the other rare phrases.
 """
 
@@ -128,38 +128,42 @@ def count_pairs(texts: DataFrame, words: np.ndarray) -> DataFrame:
     return (stripes.select("lang", "prefix", F.inline(F.arrays_zip("next", "n"))).groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")))
 
 
-def count_longer(texts: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
-    """Merged stripes of phrases: ``lang``, ``prefix``, ``next`` and ``n``, for 3 to ``longest`` words of known pairs."""
-    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("n", pa.int64())])
+def count_longer(texts: DataFrame, frequent: np.ndarray, size: int, longest: int) -> DataFrame:
+    """Merged stripes of phrases: ``lang``, ``prefix``, ``next``, the ``key`` of the whole and ``n``.
+
+    For phrases of up to ``longest`` words in which all phrases of ``size`` words are known to be frequent.
+    """
+    schema = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("next", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
 
     def send(held: dict[tuple, list]) -> pa.RecordBatch:
         split = [p.rsplit(b" ", 1) for p, _ in held.values()]
         return pa.RecordBatch.from_arrays([pa.array([lang for lang, _ in held], pa.string()), *(
-            pa.array([s[i] for s in split], pa.binary()).cast(pa.string()) for i in (0, 1)), pa.array([n for _, n in held.values()], pa.int64())], schema=schema)
+            pa.array([s[i] for s in split], pa.binary()).cast(pa.string()) for i in (0, 1)), pa.array(np.array([key for _, key in held], np.uint64).view(np.int64)), pa.array([n for _, n in held.values()], pa.int64())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {}
         for lang, data, starts, ends, hashes, piece in _pieces(batches):
-            phrase = _follow(hashes[:-1], hashes[1:])
-            pair = _known(pairs, phrase) & (piece[:-1] == piece[1:])
-            good, text = pair, data.tobytes()
-            for size in range(3, longest + 1):
-                good = good[:-1] & pair[size - 2:]
-                phrase = _follow(phrase[:-1], hashes[size - 1:])
+            phrase, text = hashes, data.tobytes()
+            for words in range(2, size + 1):
+                phrase = _follow(phrase[:-1], hashes[words - 1:])
+            good = part = _known(frequent, phrase) & (piece[:1 - size] == piece[size - 1:])
+            for words in range(size + 1, longest + 1):
+                good = good[:-1] & part[words - size:]
+                phrase = _follow(phrase[:-1], hashes[words - 1:])
                 at = np.flatnonzero(good)
                 keys, first, counts = np.unique(phrase[at], return_index=True, return_counts=True)
                 for key, i, n in zip(keys.tolist(), at[first].tolist(), counts.tolist(), strict=True):
                     if known := held.get((lang, key)):
                         known[1] += n
                     else:
-                        held[lang, key] = [b" ".join([text[starts[j]:ends[j]] for j in range(i, i + size)]), n]
+                        held[lang, key] = [b" ".join([text[starts[j]:ends[j]] for j in range(i, i + words)]), n]
             if len(held) > HELD // 4:
                 yield send(held)
                 held = {}
         yield send(held)
 
-    rows = texts.mapInArrow(count, "lang string, prefix string, next string, n long")
-    return rows.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
+    rows = texts.mapInArrow(count, "lang string, prefix string, next string, key long, n long")
+    return rows.groupBy("lang", "prefix", "next").agg(F.first("key").alias("key"), F.sum("n").alias("n"))
 
 
 def _pair_keys(pairs: DataFrame) -> DataFrame:
@@ -188,8 +192,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     name = lambda column: words.select("lang", F.col("key").alias(column), F.col("word").alias(f"{column}_word"))
     named = (pairs.join(name("prefix"), ["lang", "prefix"]).join(name("next"), ["lang", "next"])
              .select("lang", F.col("prefix_word").alias("prefix"), F.col("next_word").alias("next"), "n"))
-    longer = count_longer(texts, _frequent(_pair_keys(pairs).distinct()), longest).where(F.col("n") >= least)
-    stripes = cut_lineage(named.unionByName(longer).withColumn("phrase", F.concat_ws(" ", "prefix", "next")))
+    triples = cut_lineage(count_longer(texts, _frequent(_pair_keys(pairs).distinct()), 2, min(3, longest)).where(F.col("n") >= least))
+    longer = count_longer(texts, _frequent(triples.select("key").distinct()), 3, longest).where(F.col("n") >= least)
+    stripes = cut_lineage(named.unionByName(triples.unionByName(longer).drop("key")).withColumn("phrase", F.concat_ws(" ", "prefix", "next")))
     counts = cut_lineage(words.select("lang", F.col("word").alias("phrase"), "n").unionByName(stripes.select("lang", "phrase", "n")))
 
     # A longer phrase with the same count leaves nothing to the one inside, and so does one with a single word more.
