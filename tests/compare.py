@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("view_log", "search_log", "model_replies")
+TABLES = ("view_log", "search_log", "model_replies", "play_log")
 
 
 def duckdb_rows(sql: str, root: str):

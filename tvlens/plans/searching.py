@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tvlens import presets
-from tvlens.operators import search
+from tvlens.operators import search, search_box
 from tvlens.operators.numbering import number_rows
 from tvlens.operators.suggestions import search_steps, suggestions
 from tvlens.session import cut_lineage, new_work_dir
@@ -163,6 +163,22 @@ def next_search_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return suggestions(search_steps(events.where(F.col("keyword_norm") != "")))
 
 
+def search_autocomplete(spark: SparkSession, root: str) -> DataFrame:
+    """The index behind the search box: for everything typed so far, the ten titles most users searched."""
+    known = searches(spark, root).where("user_id is not null and keyword is not null").select("keyword", "user_id").distinct()
+    return search_box.completions(search.with_norm(known).select("keyword_norm", "user_id"))
+
+
+def search_to_play(spark: SparkSession, root: str) -> DataFrame:
+    """Per searched title: how often something was watched within half an hour, and what."""
+    known = searches(spark, root).where("user_id is not null and searched_at is not null and keyword is not null")
+    asked = search.with_norm(search.distinct_events(known, ["user_id", "searched_at", "keyword"])).where("keyword_norm != ''")
+    plays = read_table(spark, root, "play_log").where("user_id is not null and started_at is not null and title is not null")
+    watched = search.with_norm(plays.select("play_id", "user_id", "started_at", "title").distinct(), "title", "title_norm").where("title_norm != ''")
+    asked = cut_lineage(asked.select("search_id", "user_id", "searched_at", "keyword_norm"))
+    return search_box.search_outcomes(asked, cut_lineage(search_box.plays_of_searches(asked, watched)))
+
+
 def search_comparison_from_folders(spark: SparkSession, folders: str, out_dir: str | None = None) -> DataFrame:
     """The June and July comparison from the daily search folders, exported as CSV with the newest users first.
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.operators import profiles, viewing_stats
+from tvlens.operators import concurrency, history, profiles, returning, viewing_stats
+from tvlens.session import new_work_dir
 from tvlens.sinks.files import write_csv
 from tvlens.sources.tables import read_table
 from tvlens.sources.view_files import read_daily_json, select_view_days
@@ -18,6 +19,8 @@ MONTH_END = dt.date(2022, 4, 30)
 WEEK_END = dt.date(2022, 4, 7)
 THIRD_WEEK_END = dt.date(2022, 4, 21)
 SECOND_HALF_START = dt.date(2022, 4, 16)
+# First and last day of the month's weeks, the last one cut short.
+WEEKS = [(MONTH_START + dt.timedelta(d), min(MONTH_START + dt.timedelta(d + 6), MONTH_END)) for d in range(0, 30, 7)]
 
 
 def flat_views(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +134,26 @@ def viewing_half_month_shift(spark: SparkSession, root: str) -> DataFrame:
     return viewing_stats.half_month_shift(valid, SECOND_HALF_START)
 
 
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions at once, per day and content type."""
+    views = flat_views(spark, root).select("log_id", "received_at", "Contract", "AppName", "TotalDuration").distinct()
+    return concurrency.peak_sessions(profiles.typed_views(views))
+
+
+def viewing_profile_history(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Every state of each contract's profile over April with its dates, written as a table and read back."""
+    table_dir = table_dir or f"{new_work_dir(spark, 'profile-history')}/table"
+    history.profile_history(valid_views(spark, root, check_days=False)).write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
+def approx_returning_contracts(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Estimated contracts that watch in either and in both of two weeks of April, from stored summaries of the days."""
+    table_dir = table_dir or f"{new_work_dir(spark, 'daily-summaries')}/table"
+    returning.daily_summaries(valid_views(spark, root, check_days=False)).write.mode("overwrite").parquet(table_dir)
+    return returning.returning(spark.read.parquet(table_dir), WEEKS)
+
+
 def viewing_profile_from_files(spark: SparkSession, json_root: str, start: dt.date = MONTH_START,
                                end: dt.date = MONTH_END, out_dir: str | None = None) -> DataFrame:
     """The viewing profile straight from the daily JSON files ``<json_root>/yyyyMMdd.json``.

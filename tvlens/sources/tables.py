@@ -50,11 +50,21 @@ KEYWORD_TITLES_SCHEMA = T.StructType([
     T.StructField("annotator", T.StringType()),
 ])
 
+# One playback of a title by a user of the search box.
+PLAY_LOG_SCHEMA = T.StructType([
+    T.StructField("play_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("seconds", T.LongType()),
+])
+
 SCHEMAS = {
     "view_log": VIEW_LOG_SCHEMA,
     "search_log": SEARCH_LOG_SCHEMA,
     "model_replies": MODEL_REPLIES_SCHEMA,
     "keyword_titles": KEYWORD_TITLES_SCHEMA,
+    "play_log": PLAY_LOG_SCHEMA,
 }
 
 
