@@ -1,9 +1,9 @@
 """Intended spelling of typed keywords, from how often each spelling is searched.
 
-Two steps that never mix titles. Among spellings that differ only in case, tone marks or spacing at
+Steps that never mix titles. Among spellings that differ only in case, tone marks or spacing at
 the ends, one with tone marks is taken unless it is rare. Another title's spelling is taken only if
 it is one typing error or a spacing difference from this very keyword, searched far more often, and
-has the same digits, so that channel numbers never change.
+has the same digits, so that channel numbers never change. What is left is read word by word (see ``wording``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tvlens.functions.text import nfd
 from tvlens.operators.clusters import MIN_TYPO_LENGTH, deletions
+from tvlens.operators.wording import reword
 from tvlens.session import cut_lineage
 
 #: How many times rarer a spelling with tone marks may be than one without.
@@ -56,7 +57,11 @@ def repair_spelling(keywords: DataFrame) -> DataFrame:
     fixed = _corrections(norms.select("keyword_norm", "n"))
     target = norms.select("keyword_norm", "spelling").join(fixed, "keyword_norm", "left").join(
         norms.select(F.col("keyword_norm").alias("other"), F.col("spelling").alias("better")), "other", "left")
-    repaired = target.select("keyword_norm", F.coalesce("better", "spelling").alias("repaired"))
+    # A keyword without a correction of its own is read word by word, and keeps its spelling if that changes nothing.
+    plain = norms.select("keyword_norm", "n", plain_form(F.col("spelling")).alias("spelling"))
+    target = target.join(reword(plain, MARKS_WORTH, CLEARLY_MORE), "keyword_norm", "left")
+    reworded = F.when(F.col("reworded") != plain_form(F.col("spelling")), F.col("reworded"))
+    repaired = target.select("keyword_norm", F.coalesce("better", reworded, "spelling").alias("repaired"))
     return keywords.join(repaired, "keyword_norm").select("keyword", "keyword_norm", "repaired", (F.col("repaired") != F.col("keyword")).alias("changed"))
 
 
