@@ -3,13 +3,14 @@ sessions, keyword spelling repair, viewing segments and the risk that a contract
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvlens.operators import churn, models, propagation, repair, search
+from tvlens.operators import churn, models, propagation, recommendations, repair, search
 from tvlens.operators import sessions as sessions_op
 from tvlens.operators.profiles import active_days_agg
 from tvlens.plans import labelling, searching, viewing
@@ -75,6 +76,18 @@ def keyword_repair_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return repair.accuracy(keyword_repair(spark, root), read_table(spark, root, "search_log"), read_table(spark, root, "keyword_titles"))
 
 
+def title_recommendations(spark: SparkSession, root: str, until: dt.datetime = dt.datetime(2022, 7, 16)) -> DataFrame:
+    """Ten titles for every viewer that they hadn't watched before ``until``, and whether they did afterwards.
+
+    The share of hits is logged next to that of recommending the most popular titles.
+    """
+    known = read_table(spark, root, "play_log").where("user_id is not null and started_at is not null and title is not null")
+    plays = search.with_norm(known.select("user_id", "started_at", "title").distinct(), "title", "title_norm").where("title_norm != ''")
+    found, shares = recommendations.recommend_and_compare(plays.select("user_id", "started_at", F.col("title_norm").alias("title")), until)
+    log.info("title recommendations, share of hits: %s", shares)
+    return found
+
+
 def contract_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     """Chance that a contract watching in the first three weeks of April stops for the rest of the month.
 
