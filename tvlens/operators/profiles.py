@@ -68,8 +68,8 @@ def type_totals(types: Sequence[str] = presets.TASTE_ORDER, type_col: str = "typ
 def profile_from_totals(totals: DataFrame, active_col: str = "active_days",
                         types: Sequence[str] = presets.TASTE_ORDER,
                         tie_order: Sequence[str] = presets.FAVOURITE_TIE_ORDER,
-                        threshold: int = presets.ACTIVE_DAYS_THRESHOLD) -> DataFrame:
-    """Project favourite type, taste and activity level from per-contract totals."""
+                        threshold: int = presets.ACTIVE_DAYS_THRESHOLD, keep: Sequence[str] = ()) -> DataFrame:
+    """Project favourite type, taste and activity level from per-contract totals (and the columns of ``keep``)."""
     cols = {t: F.col(presets.total_column(t)) for t in types}
     return totals.select(
         "Contract",
@@ -77,6 +77,7 @@ def profile_from_totals(totals: DataFrame, active_col: str = "active_days",
         favourite_type(cols, tie_order).alias("MostWatch"),
         taste(cols, types).alias("Taste"),
         activity_level(F.col(active_col), threshold).alias("Active"),
+        *keep,
     )
 
 
