@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out labels, on small rows made up for the tests."""
 
 import collections
+import datetime as dt
 import hashlib
 import os
 import random
@@ -39,6 +40,19 @@ def test_archives_read_back_what_was_written(spark, scratch_dir):
     assert warc.read_warc(spark, f"{scratch_dir}/w", payload=False).where("payload is not null").count() == 0
 
 
+def test_archives_are_dated_in_utc_and_read_by_several_tasks(spark, scratch_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        pages = spark.range(400).select("id", F.lit("x").alias("u"), F.repeat(F.col("id").cast("string"), 50).alias("h"))
+        warc.write_warc(pages.repartition(8), f"{scratch_dir}/w", "id", "u", "h")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    read = warc.read_warc(spark, f"{scratch_dir}/w")
+    written = dt.datetime.strptime(read.first()["date"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=30)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1 and read.count() == 400
+
+
 def test_mixing_meets_every_target(spark):
     rows = [(i, " ".join(words(i, 3 + i % 40)), s) for i, s in enumerate(["a"] * 300 + ["b"] * 30 + ["c"] * 90 + [None] * 60)] + [(999, None, "b")]
     docs = spark.createDataFrame(rows, DOCS + ", source string").withColumn("copies", F.lit("kept"))
@@ -120,6 +134,15 @@ def test_url_rules_like_brute_force(spark):
         assert (r["rule"], r["verdict"]) == ((best[0] + best[1], best[2]) if best else (None, "allow")), r
 
 
+def test_url_columns_of_any_name(spark):
+    pages = spark.createDataFrame([("http://a.net/", "k", "f")], "url string, _keys string, _fit string")
+    rules = spark.createDataFrame([("net", "", "block")], "host string, path string, verdict string")
+    assert urls.judge_urls(pages, rules).first().asDict() == {
+        "url": "http://a.net/", "_keys": "k", "_fit": "f", "host": "a.net", "path": "/", "rule": "net", "verdict": "block"}
+    host, path = urls.split_url(F.col("address"))
+    assert tuple(spark.createDataFrame([("x://H/p?q",)], "address string").select(host, path).first()) == ("h", "/p")
+
+
 def test_personal_data_like_the_plain_patterns():
     draw = random.Random(1)
     parts = ["a.b@c.de", "@", "x@y", ".", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123-4567", "+1", " ", "_", "7", "-", "é"]

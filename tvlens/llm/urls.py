@@ -125,7 +125,8 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> list[Bloom]:
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host, with A-Z in lower case, and path of a URL; both empty if it is null or has no ``://``."""
-    rest = F.coalesce(F.when(F.instr(url, "://") > 0, F.expr("substring({0}, instr({0}, '://') + 3)".format("url"))), F.lit(""))
+    mark = F.position(F.lit("://"), url)
+    rest = F.coalesce(F.when(mark > 0, F.substr(url, mark + 3)), F.lit(""))
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     path = F.regexp_extract(F.substring(rest, F.length(host) + 1, F.length(rest)), r"^[^?#]*", 0)
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
@@ -185,9 +186,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         blocking[rows] = in_cascade(blocks, a[hits], b[hits])
         return pd.DataFrame({"place": place, "blocks": blocking})
 
-    fit = longest(F.transform("_keys", lambda k: F.xxhash64(k)), F.transform("_keys", lambda k: F.xxhash64(k, F.lit(1))))
-    found = F.col("_fit.place") > 0
-    return (parsed.withColumn("_keys", keys).withColumn("_fit", fit)
-            .withColumn("rule", F.when(found, F.expr("try_element_at(_keys, nullif(_fit.place, 0))")))
-            .withColumn("verdict", F.when(found, F.when(F.col("_fit.blocks"), "block").otherwise("allow"))
-                        .otherwise(default)).drop("_keys", "_fit"))
+    # Longer than every column of the pages, so they can't hide one.
+    longer = "_" * max(map(len, parsed.columns))
+    of_url, place = f"{longer}keys", f"{longer}fit"
+    fit = longest(F.transform(of_url, lambda k: F.xxhash64(k)), F.transform(of_url, lambda k: F.xxhash64(k, F.lit(1))))
+    found = F.col(f"{place}.place") > 0
+    return (parsed.withColumn(of_url, keys).withColumn(place, fit)
+            .withColumn("rule", F.when(found, F.expr(f"try_element_at({of_url}, nullif({place}.place, 0))")))
+            .withColumn("verdict", F.when(found, F.when(F.col(f"{place}.blocks"), "block").otherwise("allow"))
+                        .otherwise(default)).drop(of_url, place))

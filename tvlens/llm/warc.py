@@ -42,7 +42,8 @@ SCHEMA = ("record_type string, record_id string, target_uri string, date string,
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri",
            "date": "warc-date", "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
 BATCH_BYTES = 16 << 20
-PARTITION_BYTES = 128 << 20
+#: Most compressed bytes that one task reads, unless a single file is larger; opened they are several times as many.
+PARTITION_BYTES = 32 << 20
 
 
 def base32_sha1(data: Column) -> Column:
@@ -86,10 +87,11 @@ def write_warc(pages: DataFrame, path: str, key: str, uri: str, payload: str) ->
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     # Control characters and blanks would break the header block.
     safe_uri = F.regexp_replace("uri", r"[\x00-\x20\x7f]", "%20")
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     head = F.concat(
         F.lit(f"WARC/1.1{crlf}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"{crlf}WARC-Record-ID: "), name(F.col("key")),
-        F.lit(f"{crlf}WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit(f"{crlf}WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.coalesce(F.concat(F.lit(f"{crlf}WARC-Target-URI: "), safe_uri), F.lit("")),
         F.lit(f"{crlf}WARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit(f"{crlf}WARC-Refers-To: "), name(F.col("kept")),
@@ -138,6 +140,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: pa.Schema):
         self.path = options["path"]
         self.payload = str(options.get("payload", "true")).lower() != "false"
+        self.tasks = int(options.get("tasks", 1))
         self.schema = schema
         self.tests: list[Filter] = []
 
@@ -150,17 +153,21 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Files]:
-        """Files in order of name, put together up to a partition's size; a larger file stands alone."""
+        """Files in order of name, put together up to a partition's size; a larger file stands alone.
+
+        Small archives make smaller partitions, so that all of the option ``tasks`` get some.
+        """
         files, root = _file_system(self.path)
         info = files.get_file_info(root)
         found = [info] if info.is_file else files.get_file_info(fs.FileSelector(root, recursive=True))
+        archives = sorted((f for f in found if f.is_file and f.base_name[0] not in "._"), key=lambda f: f.path)
+        most = min(PARTITION_BYTES, sum(f.size for f in archives) / self.tasks)
         groups, held = [Files([])], 0
-        for f in sorted(found, key=lambda x: x.path):
-            if f.is_file and f.base_name[0] not in "._":
-                if groups[-1].paths and held + f.size > PARTITION_BYTES:
-                    groups, held = [*groups, Files([])], 0
-                groups[-1].paths.append(f.path)
-                held += f.size
+        for f in archives:
+            if groups[-1].paths and held + f.size > most:
+                groups, held = [*groups, Files([])], 0
+            groups[-1].paths.append(f.path)
+            held += f.size
         return groups
 
     def _wanted(self, row: dict[str, str | None]) -> bool:
@@ -222,7 +229,7 @@ class WarcReader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """``spark.read.format("warc").load(path)``; option ``payload=false`` leaves bodies undecoded."""
+    """``spark.read.format("warc").load(path)``; option ``payload=false`` leaves bodies undecoded, and ``tasks`` asks for as many."""
 
     @classmethod
     def name(cls) -> str:
@@ -243,4 +250,5 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    tasks = spark.sparkContext.defaultParallelism
+    return spark.read.format("warc").options(payload=str(payload).lower(), tasks=tasks).load(path)
