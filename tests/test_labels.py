@@ -1,5 +1,7 @@
 """Reply parsing and genre lookups on a hand-written reply."""
 
+import datetime as dt
+
 from tvlens.operators import labels
 
 # made-up model reply for the test, with a header, duplicate labels, a third field,
@@ -47,3 +49,18 @@ def test_enrichment_preserves_rows(spark):
             (3, None, None, None, None), (4, None, "omega", None, None), (5, "alpha", None, "Action", None),
             (6, "Alpha", None, None, None), (None, None, "delta", None, "Fantasy"),
             (None, "delta", None, "Fantasy", None)]
+
+
+def test_most_searched_genre_over_all_searches(spark, scratch_dir):
+    """Two titles of one genre outweigh a single title searched more often; made-up searches and replies."""
+    from tvlens.plans.labelling import user_top_genre
+    from tvlens.sources.tables import MODEL_REPLIES_SCHEMA, SEARCH_LOG_SCHEMA
+    reply = "a ### Drama\nb ### Drama\nc ### Action\nd ### Comedy"
+    spark.createDataFrame([("r", 1, 1, dt.datetime(2022, 8, 5), ["a", "b", "c", "d"], reply, None, "m")],
+                          MODEL_REPLIES_SCHEMA).write.parquet(f"{scratch_dir}/model_replies.parquet")
+    june = [(1, k) for k in ("a", "a", " b", "b", "c", "c", "c")] + [(2, "unknown"), (3, "c"), (3, "d"), (None, "a")]
+    rows = [(str(i), "20220601", None, u, k, "web") for i, (u, k) in enumerate(june)]
+    rows += [("x", "20220702", None, 3, "A", "web"), ("y", "20220703", None, 3, "d ", "web"), ("z", "20220801", None, 4, "a", "web")]
+    spark.createDataFrame(rows, SEARCH_LOG_SCHEMA).write.parquet(f"{scratch_dir}/search_log.parquet")
+    assert sorted(map(tuple, user_top_genre(spark, scratch_dir).collect())) == [
+        (1, "Drama", 4, None, 0), (2, None, 0, None, 0), (3, "Action", 1, "Comedy", 1)]
