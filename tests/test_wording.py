@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 from tvlens.operators import repair, wording
 from tvlens.operators.search import with_norm
 from tvlens.plans import learning
+from tvlens.session import cut_lineage
 from tvlens.sources.tables import read_table
 
 
@@ -34,6 +35,16 @@ def test_no_keywords(spark):
     assert repair.repair_spelling(empty).count() == 0
 
 
+def test_keys_of_long_keywords_stay_in_their_tasks(spark):
+    rows = [(i, f"{'pasted text ' * 200}{i}", 1) for i in range(5)]
+    norms = cut_lineage(spark.createDataFrame(rows, "id bigint, keyword_norm string, n bigint"))
+    found = repair._corrections(norms)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the distinct lengths are sent to every task, once for each use of the keys.
+    assert plan.count("BroadcastExchange") == plan.count("LeftSemi") > 0
+    assert found.count() == 0
+
+
 def test_best_reading_is_the_likeliest_of_all():
     place = wording.PLACE
     step = lambda at, to, form, count, penalty=0.0: {"at": at, "to": to, "form": form, "count": count, "penalty": penalty}

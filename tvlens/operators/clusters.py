@@ -10,6 +10,8 @@ for edit distance 1, and every group is a star around its key, not a clique.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,13 @@ def shared_device_groups(records: DataFrame) -> DataFrame:
                     F.coalesce("boxes", F.lit(0)).cast("bigint").alias("boxes")))
 
 
-def deletions(norms: DataFrame, min_length: int) -> DataFrame:
+def deletions(norms: DataFrame, min_length: int, keep: Sequence[str] = ("keyword_norm",)) -> DataFrame:
     """(keyword_norm, pos, deleted), the last as an MD5 digest, for every code point position of the norms that can have a
     partner one edit away: another norm of the same length (a substitution) or a norm one code
     point shorter (an insertion). Other norms, such as most very long pasted texts, have a
     length of their own and need no keys; skipping them keeps the work linear for them.
+
+    ``keep`` names the columns that stand for a norm in the result, such as a short id for long norms.
     """
     with_len = norms.where(F.length("keyword_norm") >= min_length).withColumn("L", F.length("keyword_norm"))
     # one row per distinct length: bounded by the longest norm, broadcast
@@ -56,10 +60,9 @@ def deletions(norms: DataFrame, min_length: int) -> DataFrame:
     same = lengths.where(F.col("n") >= 2).select("L")
     shorter = lengths.select((F.col("L") + 1).alias("L"))
     useful = same.unionByName(shorter).distinct()
-    long_enough = with_len.join(F.broadcast(useful), "L", "left_semi").select("keyword_norm")
-    exploded = long_enough.select("keyword_norm", F.explode(
-        F.sequence(F.lit(1), F.length("keyword_norm"))).alias("pos"))
-    return exploded.select("keyword_norm", "pos", F.expr(
+    long_enough = with_len.join(F.broadcast(useful), "L", "left_semi")
+    exploded = long_enough.withColumn("pos", F.explode(F.sequence(F.lit(1), F.length("keyword_norm"))))
+    return exploded.select(*keep, "pos", F.expr(
         "md5(concat(substring(keyword_norm, 1, pos - 1), substring(keyword_norm, pos + 1)))").alias("deleted"))
 
 

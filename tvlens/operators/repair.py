@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tvlens.functions.text import nfd
 from tvlens.operators.clusters import MIN_TYPO_LENGTH, deletions
+from tvlens.operators.numbering import number_rows
 from tvlens.operators.wording import reword
 from tvlens.session import cut_lineage
 
@@ -23,24 +24,26 @@ CLEARLY_MORE = 10
 
 
 def _corrections(norms: DataFrame) -> DataFrame:
-    """``keyword_norm`` and the most searched ``other`` form near it; ``norms`` has ``keyword_norm`` and ``n``."""
-    long_enough = norms.where(F.length("keyword_norm") >= MIN_TYPO_LENGTH)
-    dels = deletions(norms.select("keyword_norm"), MIN_TYPO_LENGTH)
-    spacing = norms.select("keyword_norm", F.md5(F.regexp_replace("keyword_norm", " ", "")).alias("key"))
-    replaced = dels.select("keyword_norm", F.concat_ws(":", F.col("pos").cast("string"), "deleted").alias("key"))
-    digits = lambda c: F.regexp_replace(c, "[^0-9]+", "")
-    # Forms with other digits are no corrections, so the most searched is taken among those with the same.
-    keyed = (spacing.unionByName(replaced).withColumn("key", F.concat_ws(":", "key", digits("keyword_norm")))
-             .join(norms, "keyword_norm"))
-    top = keyed.groupBy("key").agg(F.max(F.struct("n", "keyword_norm")).alias("top"), F.count("*").alias("members")).where("members > 1")
-    same_key = keyed.join(top, "key").select("keyword_norm", F.col("top.keyword_norm").alias("other"))
-    shorter = long_enough.select(F.md5("keyword_norm").alias("deleted"), F.col("keyword_norm").alias("other"))
-    inserted = dels.join(shorter, "deleted").select("keyword_norm", "other")
-    near = same_key.unionByName(inserted).unionByName(inserted.select(F.col("other").alias("keyword_norm"), F.col("keyword_norm").alias("other")))
-    return (near.where((F.col("other") != F.col("keyword_norm")) & (digits("other") == digits("keyword_norm")))
-            .join(norms, "keyword_norm").join(norms.select(F.col("keyword_norm").alias("other"), F.col("n").alias("more")), "other")
-            .where(F.col("more") >= CLEARLY_MORE * F.col("n")).groupBy("keyword_norm")
-            .agg(F.max(F.struct("more", "other"))["other"].alias("other")))
+    """``id`` and the ``other`` id of the most searched form near it; ``norms`` has ``id``, ``keyword_norm`` and ``n``.
+
+    Ids follow the order of the forms. They stand for them, as a pasted text has a key for each of its letters.
+    """
+    # Forms with other digits are no corrections, so every key holds the digits.
+    known = norms.withColumn("digits", F.regexp_replace("keyword_norm", "[^0-9]+", ""))
+    key = lambda *parts: F.concat_ws(":", *parts, "digits").alias("key")
+    dels = deletions(known, MIN_TYPO_LENGTH, ["id", "n", "digits"])
+    spacing = known.select("id", "n", key(F.md5(F.regexp_replace("keyword_norm", " ", ""))))
+    keyed = spacing.unionByName(dels.select("id", "n", key(F.col("pos").cast("string"), "deleted")))
+    top = keyed.groupBy("key").agg(F.max(F.struct("n", "id")).alias("top"), F.count("*").alias("members")).where("members > 1")
+    # There are many more keys than forms, so these joins never send one side to every task.
+    same_key = keyed.join(top.hint("merge"), "key").select("id", "n", F.col("top.id").alias("other"), F.col("top.n").alias("more"))
+    shorter = known.where(F.length("keyword_norm") >= MIN_TYPO_LENGTH).select(
+        F.col("id").alias("other"), F.col("n").alias("more"), key(F.md5("keyword_norm")))
+    inserted = dels.select("id", "n", key("deleted")).join(shorter.hint("merge"), "key").select("id", "n", "other", "more")
+    turned = inserted.select(F.col("other").alias("id"), F.col("more").alias("n"), F.col("id").alias("other"), F.col("n").alias("more"))
+    return (same_key.unionByName(inserted).unionByName(turned)
+            .where((F.col("other") != F.col("id")) & (F.col("more") >= CLEARLY_MORE * F.col("n")))
+            .groupBy("id").agg(F.max(F.struct("more", "other"))["other"].alias("other")))
 
 
 def repair_spelling(keywords: DataFrame) -> DataFrame:
@@ -52,17 +55,19 @@ def repair_spelling(keywords: DataFrame) -> DataFrame:
     plain = clean == F.translate(F.regexp_replace(nfd(clean), r"\p{M}+", ""), "đĐ", "dD")
     worth = F.col("n") * F.when(plain, 1).otherwise(MARKS_WORTH)
     spellings = keywords.select("keyword_norm", "n", (-worth).alias("less"), clean.alias("spelling"))
-    norms = cut_lineage(spellings.groupBy("keyword_norm").agg(
-        F.sum("n").alias("n"), F.min(F.struct("less", "spelling"))["spelling"].alias("spelling")))
-    fixed = _corrections(norms.select("keyword_norm", "n"))
-    target = norms.select("keyword_norm", "spelling").join(fixed, "keyword_norm", "left").join(
-        norms.select(F.col("keyword_norm").alias("other"), F.col("spelling").alias("better")), "other", "left")
+    norms = number_rows(spellings.groupBy("keyword_norm").agg(
+        F.sum("n").alias("n"), F.min(F.struct("less", "spelling"))["spelling"].alias("spelling")), [F.col("keyword_norm")], "id")
+    norms = cut_lineage(norms)
+    fixed = cut_lineage(_corrections(norms.select("id", "keyword_norm", "n")))
+    target = norms.join(fixed, "id", "left").join(
+        norms.select(F.col("id").alias("other"), F.col("spelling").alias("better")).hint("merge"), "other", "left")
     # A keyword without a correction of its own is read word by word, and keeps its spelling if that changes nothing.
-    plain = norms.select("keyword_norm", "n", plain_form(F.col("spelling")).alias("spelling"))
-    target = target.join(reword(plain, MARKS_WORTH, CLEARLY_MORE), "keyword_norm", "left")
+    plain = norms.select("id", "n", plain_form(F.col("spelling")).alias("spelling"))
+    target = target.join(reword(plain, MARKS_WORTH, CLEARLY_MORE).hint("merge"), "id", "left")
     reworded = F.when(F.col("reworded") != plain_form(F.col("spelling")), F.col("reworded"))
     repaired = target.select("keyword_norm", F.coalesce("better", reworded, "spelling").alias("repaired"))
-    return keywords.join(repaired, "keyword_norm").select("keyword", "keyword_norm", "repaired", (F.col("repaired") != F.col("keyword")).alias("changed"))
+    return (keywords.join(repaired.hint("merge"), "keyword_norm")
+            .select("keyword", "keyword_norm", "repaired", (F.col("repaired") != F.col("keyword")).alias("changed")))
 
 
 def plain_form(text: Column) -> Column:

@@ -46,20 +46,20 @@ def _readings(words: DataFrame, marks_worth: int, clearly_more: int) -> DataFram
     pieces = (letters.where(size >= 2 * PIECE).withColumn("start", F.explode(F.sequence(F.lit(0), size - PIECE)))
               .withColumn("end", F.explode(F.sequence(F.col("start") + PIECE, F.least(size, F.col("start") + LONGEST_PIECE))))
               .where((F.col("end") - F.col("start") < size)).withColumn("part", F.expr("substring(plain, start + 1, end - start)"))
-              .join(forms, "part").where(F.col("count") >= clearly_more * F.col("n"))
+              .join(forms.hint("merge"), "part").where(F.col("count") >= clearly_more * F.col("n"))
               .select("word", "start", "end", "form", "count", F.when(F.col("start") > 0, NO_SPACE).otherwise(0.0).alias("penalty")))
     # One letter missing, one too many, or another one in the same place.
     plains = letters.where(size >= TYPO).select(F.col("plain").alias("keyword_norm")).distinct()
     dels = deletions(plains, TYPO)
     whole = plains.select(F.md5("keyword_norm").alias("deleted"), F.col("keyword_norm").alias("other"))
-    missing = dels.join(whole, "deleted").select(F.col("other").alias("plain"), F.col("keyword_norm").alias("part"))
+    missing = dels.join(whole.hint("merge"), "deleted").select(F.col("other").alias("plain"), F.col("keyword_norm").alias("part"))
     likely = forms.groupBy("part").agg(F.max("count").alias("most"))
     holes = dels.select("keyword_norm", F.concat_ws(":", F.col("pos").cast("string"), "deleted").alias("hole"))
-    best = (holes.join(likely, holes["keyword_norm"] == likely["part"]).groupBy("hole")
+    best = (holes.join(likely.hint("merge"), holes["keyword_norm"] == likely["part"]).groupBy("hole")
             .agg(F.max(F.struct("most", "part"))["part"].alias("part")))
-    swapped = holes.join(best, "hole").select(F.col("keyword_norm").alias("plain"), "part")
+    swapped = holes.join(best.hint("merge"), "hole").select(F.col("keyword_norm").alias("plain"), "part")
     near = missing.unionByName(missing.select(F.col("part").alias("plain"), F.col("plain").alias("part"))).unionByName(swapped)
-    typos = (letters.join(near.where("plain != part").distinct(), "plain").join(forms, "part").where(F.col("count") >= clearly_more * weight)
+    typos = (letters.join(near.where("plain != part").distinct().hint("merge"), "plain").join(forms, "part").where(F.col("count") >= clearly_more * weight)
              .select("word", F.lit(0).alias("start"), size.alias("end"), "form", "count", F.lit(WRONG_LETTER).alias("penalty")))
     return itself.unionByName(toned).unionByName(pieces).unionByName(typos)
 
@@ -88,32 +88,33 @@ def best_reading(steps: list, pairs: dict[tuple[str, str], int], total: int) ->
 
 
 def reword(keywords: DataFrame, marks_worth: int, clearly_more: int) -> DataFrame:
-    """``keyword_norm`` and its ``reworded`` spelling, for keywords in which another reading is likelier than what was typed.
+    """``id`` and its ``reworded`` spelling, for keywords in which another reading is likelier than what was typed.
 
-    ``keywords`` has distinct ``keyword_norm``, the ``spelling`` in lower case with single spaces, and the searches ``n``.
+    ``keywords`` has distinct ``id``, the ``spelling`` in lower case with single spaces, and the searches ``n``.
+    Stored tables of readings are many times larger in memory, so joins with them never send one side to every task.
     """
-    typed = cut_lineage(keywords.select("keyword_norm", "n", F.posexplode(F.split("spelling", " ")).alias("i", "word")).where("word != ''"))
+    typed = cut_lineage(keywords.select("id", "n", F.posexplode(F.split("spelling", " ")).alias("i", "word")).where("word != ''"))
     words = cut_lineage(typed.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("keywords")).withColumn("plain", fold_keyword("word")))
     total = words.agg(F.sum("n")).first()[0] or 1
     readings = cut_lineage(_readings(words, marks_worth, clearly_more))
     open_words = readings.groupBy("word").agg(F.count("*").alias("readings")).where("readings > 1")
-    open_keywords = typed.join(open_words, "word").select("keyword_norm").distinct()
+    open_keywords = typed.join(open_words, "word").select("id").distinct()
     lengths = words.select("word", F.length("plain").alias("size"))
     place = F.col("i").cast("bigint") * PLACE
-    steps = cut_lineage(typed.join(open_keywords, "keyword_norm").join(lengths, "word").join(readings, "word").select(
-        "keyword_norm", (place + F.col("start")).alias("at"),
+    steps = cut_lineage(typed.join(open_keywords.hint("merge"), "id").join(lengths, "word").join(readings.hint("merge"), "word").select(
+        "id", (place + F.col("start")).alias("at"),
         F.when(F.col("end") == F.col("size"), place + PLACE).otherwise(place + F.col("end")).alias("to"), "form", "count", "penalty"))
-    following = F.lead("word").over(Window.partitionBy("keyword_norm").orderBy("i"))
+    following = F.lead("word").over(Window.partitionBy("id").orderBy("i"))
     pairs = (typed.withColumn("next", following).where("next is not null").groupBy(F.col("word").alias("form"), "next")
              .agg(F.sum("n").alias("pairs")))
-    after = steps.select("keyword_norm", F.col("at").alias("to"), F.col("form").alias("next"))
-    known = (steps.select("keyword_norm", "to", "form").join(after, ["keyword_norm", "to"]).select("keyword_norm", "form", "next").distinct()
-             .join(pairs, ["form", "next"]).groupBy("keyword_norm").agg(F.collect_list(F.struct("form", "next", "pairs")).alias("pairs")))
+    after = steps.select("id", F.col("at").alias("to"), F.col("form").alias("next"))
+    known = (steps.select("id", "to", "form").join(after.hint("merge"), ["id", "to"]).select("id", "form", "next").distinct()
+             .join(pairs.hint("merge"), ["form", "next"]).groupBy("id").agg(F.collect_list(F.struct("form", "next", "pairs")).alias("pairs")))
 
     @F.pandas_udf("string")
     def read(steps: pd.Series, pairs: pd.Series) -> pd.Series:
         count = lambda found: {} if found is None else {(p["form"], p["next"]): p["pairs"] for p in found}
         return pd.Series([best_reading(list(s), count(p), total) for s, p in zip(steps, pairs, strict=True)], dtype=object)
 
-    gathered = steps.groupBy("keyword_norm").agg(F.collect_list(F.struct("at", "to", "form", "count", "penalty")).alias("steps"))
-    return gathered.join(known, "keyword_norm", "left").select("keyword_norm", read("steps", "pairs").alias("reworded"))
+    gathered = steps.groupBy("id").agg(F.collect_list(F.struct("at", "to", "form", "count", "penalty")).alias("steps"))
+    return gathered.join(known.hint("merge"), "id", "left").select("id", read("steps", "pairs").alias("reworded"))
