@@ -45,6 +45,15 @@ def test_keys_of_long_keywords_stay_in_their_tasks(spark):
     assert found.count() == 0
 
 
+def test_repeated_searches_are_looked_up_once(spark):
+    searches = cut_lineage(spark.createDataFrame([("mua",)] * 50, "keyword string"))
+    repairs = spark.createDataFrame([("mua", "mùa")], "keyword string, repaired string")
+    counts = repair.accuracy(repairs, searches, spark.createDataFrame([("mua", "Mùa"), ("con", "con")], "keyword string, title string"))
+    assert tuple(counts.first()) == (1, 0, 1, 1, 0, 1.0)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [keyword" in plan.partition("LeftSemi")[2]
+
+
 def test_best_reading_is_the_likeliest_of_all():
     place = wording.PLACE
     step = lambda at, to, form, count, penalty=0.0: {"at": at, "to": to, "form": form, "count": count, "penalty": penalty}

@@ -84,7 +84,7 @@ def accuracy(repairs: DataFrame, searches: DataFrame, titles: DataFrame) -> Data
     """
     judged = (titles.select("keyword", plain_form(F.col("title")).alias("title")).where("title != ''")
               .groupBy("keyword").agg(F.collect_set("title").alias("titles"))
-              .join(searches.select("keyword"), "keyword", "left_semi"))
+              .join(searches.select("keyword").distinct(), "keyword", "left_semi"))
     typed = judged.join(repairs.select("keyword", "repaired"), "keyword", "left").select(
         "titles", plain_form(F.col("keyword")).alias("typed"), plain_form(F.coalesce("repaired", "keyword")).alias("mended"))
     was, now = F.array_contains("titles", F.col("typed")), F.array_contains("titles", F.col("mended"))
