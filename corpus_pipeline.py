@@ -15,22 +15,24 @@ from pyspark.sql import functions as F
 from tvlens.llm import bagminhash, language, mixing, packing, pii
 from tvlens.session import cut_lineage
 
-#: A document without a label goes if the best language of each window reaches less than this on average.
+#: A document goes if the best language of each window reaches less than this on average.
 LEAST_CLEAR = 0.5
 #: Weights of the sources in order of name, in turn, and how often one may be repeated.
 WEIGHTS, EPOCHS = (1, 2, 3), 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter, and those without a label whose parts are in no clear language.
+    """Drop texts without a letter, and those whose parts are in no clear language, whatever their label.
 
-    Texts in several languages stay. A missing label is filled in. Without any labels only texts without letters go.
+    Texts in several languages stay, and so do texts with a label that are too short to tell. A missing label
+    is filled in. Without any labels only texts without letters go.
     """
     network = language.train_on(docs.select("text", "lang"))
     named = docs.select(F.struct("*").alias("row"), language.language_of(F.col("row.text"), network).alias("is"))
     clear = F.regexp_like("row.text", F.lit(r"\p{L}"))
     if network.languages:
-        clear &= F.col("row.lang").isNotNull() | (F.col("is.clear") >= LEAST_CLEAR)
+        short = F.octet_length(F.regexp_replace("row.text", r"\P{L}+", "")) < language.LEAST_LETTERS
+        clear &= (F.col("is.clear") >= LEAST_CLEAR) | F.col("row.lang").isNotNull() & short
     label = F.coalesce("row.lang", F.nullif("is.lang", F.lit(language.UNKNOWN)))
     return named.where(clear).select(*((label if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns))
 

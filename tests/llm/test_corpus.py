@@ -206,6 +206,22 @@ def test_texts_in_several_languages_stay(spark):
     assert set(kept) == {*range(90), 100, 101, 104} and kept[101] == "a" and kept[104] == "c"
 
 
+def test_texts_in_no_clear_language_go_whatever_their_label(spark, monkeypatch):
+    # Made up for the test: texts that begin with x count as unclear.
+    is_clear = lambda text, network: F.struct(F.lit("a").alias("lang"), F.lit(1.0).alias("score"), F.when(text.startswith("x"), 0.3).otherwise(0.9).alias("clear"))
+    monkeypatch.setattr(language, "language_of", is_clear)
+    rows = [(1, "x" * 40, "a"), (2, "x" * 40, None), (3, "b" * 40, "a"), (4, "x 12", "a"), (5, "x 12", None), (6, "b 12", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS + ", lang string"), "").collect()
+    assert {r["doc_id"] for r in kept} == {3, 4, 6}
+
+
+def test_only_texts_with_personal_data_change(spark):
+    # made-up addresses
+    texts = [None, "", "no data", "room 12", "write to jo@example.com", "from 10.0.0.1 on"]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1).withColumn("hidden", pii.without_personal_data(F.col("text")))
+    assert [r["hidden"] for r in rows.orderBy("doc_id").collect()] == [pii.redact(t) for t in texts]
+
+
 def test_weighted_signatures_are_unbiased():
     draw, errors = np.random.default_rng(0), []
     for _ in range(200):

@@ -20,6 +20,8 @@ UNKNOWN = "und"
 WINDOW = 256
 #: Labelled texts per language that training looks at, and the characters it takes from each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 400, 1200
+#: Bytes of letters from which on a window, or a text, tells its language.
+LEAST_LETTERS = WINDOW // 8
 #: Windows computed at once, a bound on a task's memory.
 BLOCK = 1024
 
@@ -109,7 +111,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 12, batch: int =
     cut = [windows_of(t) for t in texts]
     windows = np.concatenate([np.empty((0, WINDOW), np.uint8), *cut])
     labels = np.repeat(np.searchsorted(network.languages, languages), [len(c) for c in cut]).astype(int)
-    useful = letters(windows) >= WINDOW // 8
+    useful = letters(windows) >= LEAST_LETTERS
     windows, labels = windows[useful], labels[useful]
     if len(network.languages) < 2 or not len(windows):
         return network

@@ -155,9 +155,12 @@ def personal_data(text: Column) -> Column:
 
 
 def without_personal_data(text: Column) -> Column:
-    """A text column with personal data replaced by its kind; null stays null."""
+    """A text column with personal data replaced by its kind; null stays null.
+
+    All kinds hold a digit or an @ sign, so only texts with one are searched, and only changed texts come back.
+    """
 
     def redacted(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action="ignore")
+        return texts.map(lambda t: None if (new := redact(t)) == t else new, na_action="ignore")
 
-    return F.pandas_udf(redacted, "string")(text)
+    return F.coalesce(F.pandas_udf(redacted, "string")(F.when(F.regexp_like(text, F.lit("[0-9@]")), text)), text)
