@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -347,3 +348,13 @@ def test_words_of_texts():
     found = [h.tolist() for chunk in chunks(texts) for h in chunk]
     assert [len(f) for f in found] == [len(WORD.findall(t or "")) for t in texts]
     assert found[0][0] == found[0][2] == found[3][1] != found[0][1]
+
+
+def test_hashing_words_takes_little_memory_however_many_texts():
+    texts = ["some words of a text " * 100] * 3000
+    tracemalloc.start()
+    try:
+        assert sum(len(hashes) for chunk in chunks(texts) for hashes in chunk) == 1_500_000
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()

@@ -110,18 +110,17 @@ def count_pairs(texts: DataFrame, words: np.ndarray) -> DataFrame:
             pa.ListArray.from_arrays(offsets, pa.array(after[order].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(n[order]))], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = {}, 0
+        held, size = {}, 0  # size: pairs since the last merge
         for lang, _, _, _, hashes, piece in _pieces(batches):
             known = _known(words, hashes)
             at = np.flatnonzero(known[:-1] & known[1:] & (piece[:-1] == piece[1:]))
             held.setdefault(lang, []).append((hashes[at], hashes[at + 1], np.ones(len(at), np.int64)))
             size += len(at)
-            if size > 4 * HELD:
-                held = {own: [merged(parts)] for own, parts in held.items()}
-                size = sum(len(p[0][0]) for p in held.values())
-                if size > HELD:
+            if size > HELD // 2:
+                held, size = {own: [merged(parts)] for own, parts in held.items()}, 0
+                if sum(len(p[0][0]) for p in held.values()) > HELD:
                     yield from (send(own, parts) for own, parts in held.items())
-                    held, size = {}, 0
+                    held = {}
         yield from (send(own, parts) for own, parts in held.items())
 
     stripes = texts.mapInArrow(count, "lang string, prefix long, next array<long>, n array<long>")

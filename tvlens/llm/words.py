@@ -11,8 +11,8 @@ from functools import cache
 
 import numpy as np
 
-#: Bytes of text taken at once, a bound on a task's memory; a single longer text is taken whole.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text taken at once, a bound on a task's memory, which holds some 100 bytes for each; a single longer text is taken whole.
+CHUNK_BYTES = 1 << 18
 #: What a word is, as a regular expression.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE = 5
@@ -37,7 +37,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def polynomials(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """Function of starts and ends that gives a polynomial in ``BASE`` of the values of each run; mix before use."""
-    size = 1 << max(12, int(len(data)).bit_length())
+    size = 1 << max(CHUNK_BYTES.bit_length(), len(data).bit_length())  # the same powers for every chunk
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(data)], out=sums[1:])
     inverse = _powers(pow(BASE, -1, 2**64), size)
