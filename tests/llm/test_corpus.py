@@ -358,3 +358,15 @@ def test_hashing_words_takes_little_memory_however_many_texts():
         assert tracemalloc.get_traced_memory()[1] < 25e6
     finally:
         tracemalloc.stop()
+
+
+def test_keys_are_shuffled_once_to_find_the_shared_ones(spark):
+    keys = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 3), (3, 3)], "group long, id long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shared = linking._shared(keys)
+        assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(tuple, shared.select("group", "id").collect())) == [(1, 1), (1, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

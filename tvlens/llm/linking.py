@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvlens.llm.words import chunks
@@ -176,9 +176,10 @@ def _links(members: DataFrame, contents: DataFrame, least: float, room: int, ele
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """The rows (``group``, ``id``) whose group has several members."""
-    groups = cut_lineage(keys.groupBy("group").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("group"))
-    return keys.join(groups, "group")
+    """The rows (``group``, ``id``) whose group has several members; the keys are shuffled once."""
+    own = Window.partitionBy("group")
+    ends = keys.withColumn("low", F.min("id").over(own)).withColumn("high", F.max("id").over(own))
+    return ends.where("low < high").select("group", "id")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -217,9 +218,9 @@ def near_classes(docs: DataFrame, band_keys: Callable[[list[np.ndarray]], list[n
     signed = cut_lineage(_signed(docs, band_keys, elements, fold))
     copies = signed if empty_alike else signed.withColumn("copy", F.when(F.col("size") > 0, F.col("copy")).otherwise(F.col("id").cast("string").cast("binary")))
     firsts = cut_lineage(copies.groupBy("copy").agg(F.min("id").alias("first")))
-    signs = cut_lineage(signed.where("size > 0").join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
+    signs = cut_lineage(signed.where("size > 0").select("id", "size", "keys").join(firsts.select(F.col("first").alias("id")), "id", "left_semi"))
     shared = cut_lineage(_shared(signs.select(F.explode("keys").alias("group"), "id")))
-    close = _links(shared.join(signs.select("id", "size"), "id"), signs.select("id", "bits"), least, MOST_BITMAPS)
+    close = _links(shared.join(signs.select("id", "size"), "id"), signed.select("id", "bits"), least, MOST_BITMAPS)
     regions = _components(close).withColumnRenamed("class", "group").join(signs.select("id", "size"), "id")
     alike = _links(regions, docs, least, MOST_ELEMENTS, elements, fold)
     classes = cut_lineage(firsts.join(_components(alike).withColumnRenamed("id", "first"), "first", "left")
