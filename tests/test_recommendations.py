@@ -1,7 +1,9 @@
 """Title recommendations, on plays made up for the tests and on the play log."""
 
+import collections
 import datetime as dt
 import logging
+import random
 
 from tests.conftest import data_dir
 from tvlens.operators import recommendations
@@ -25,6 +27,22 @@ def test_titles_near_ones_own_come_before_popular_ones(spark):
     assert recommendations.recommend(seen.limit(0), recommendations.popular_titles(seen.limit(0))).count() == 0
 
 
+def test_weights_are_summed_where_the_titles_of_a_user_lie(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PER_PART", 20, raising=False)
+    draw = random.Random(5)
+    rows = sorted({(draw.randrange(15), f"t{draw.randrange(30)}") for _ in range(120)}, key=lambda r: draw.random())
+    seen = watched(spark, rows)
+    near = {r["title"]: r["near"] for r in recommendations.nearby_titles(seen).collect()}
+    weights = collections.defaultdict(collections.Counter)
+    for user, title in rows:
+        weights[user].update({other: weight for other, weight in near[title] if (user, other) not in rows})
+    found = recommendations.recommend(seen, recommendations.popular_titles(seen.limit(0)), 3)
+    assert {(r["user_id"], r["rank"], r["title"]) for r in found.collect()} == {
+        (user, i, t) for user, sums in weights.items() for i, (t, _) in enumerate(sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate inline")].rpartition("Window ")[2]
+
+
 def test_better_than_popular_titles(spark, caplog):
     with caplog.at_level(logging.INFO):
         found = learning.title_recommendations(spark, data_dir("sf0.1"))

@@ -10,8 +10,8 @@ from tvlens.session import cut_lineage
 
 #: How many of the user's next titles count as watched nearby, and how many nearby titles are kept for each title.
 NEARBY, KEPT = 5, 100
-#: Parts into which the viewers of one title are split, so that no task joins all viewers of a very popular one.
-PARTS = 16
+#: Watched titles for each part of the users. A part is one task, which gets the nearby titles of all that its users watched.
+PER_PART = 40_000
 
 
 def nearby_titles(watched: DataFrame) -> DataFrame:
@@ -45,18 +45,41 @@ def popular_titles(watched: DataFrame, n: int = 10) -> DataFrame:
     return new.select("user_id", "title", rank.alias("rank")).where(F.col("rank") <= n)
 
 
+def likely_titles(watched: DataFrame, n: int = 10) -> DataFrame:
+    """For each user up to ``n`` titles not watched yet, by the weights with which they are near the user's own: ``user_id``, ``title`` and ``weight``.
+
+    Weights are summed where all titles of a user lie together, so that what is near each of them isn't shuffled:
+    a part of the users gets the nearby titles of a title once, however many of its users watched it.
+    """
+    names = cut_lineage(number_rows(watched.select("title").distinct(), [F.col("title")], "number").select("title", F.col("number").cast("int").alias("number")))
+    other = names.select(F.col("title").alias("other"), F.col("number").alias("other_number"))
+    near = (nearby_titles(watched).select("title", F.inline("near")).join(other, "other").join(names, "title")
+            .groupBy("number").agg(F.collect_list(F.struct("other_number", "weight")).alias("near")))
+    near = cut_lineage(near.select("number", F.col("near.other_number").alias("others"), F.col("near.weight").alias("weights")))
+    parts = watched.count() // PER_PART + 1
+    part = F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int").alias("part")
+    mine = cut_lineage(watched.join(names, "title").select(part, "user_id", "number"))
+    needed = mine.select("part", "number").distinct().join(near, "number").repartitionById(parts, F.col("part"))
+    # A merge join keeps the parts as they are, so that neither the sums nor the ranks need a shuffle.
+    found = mine.repartitionById(parts, F.col("part")).join(needed.hint("merge"), ["part", "number"])
+    # A title of the user's own has no weight, which leaves it out.
+    own = F.array(F.struct(F.col("number").alias("other"), F.lit(None).cast("bigint").alias("weight")))
+    nearby = F.transform(F.arrays_zip("others", "weights"), lambda x: F.struct(x["others"].alias("other"), x["weights"].alias("weight")))
+    summed = (found.select("part", "user_id", F.inline(F.concat(nearby, own))).groupBy("part", "user_id", "other")
+              .agg(F.sum("weight").alias("weight"), F.count_if(F.col("weight").isNull()).alias("watched")).where("watched = 0"))
+    # Numbers are in the order of titles.
+    rank = F.row_number().over(Window.partitionBy("part", "user_id").orderBy(F.desc("weight"), "other"))
+    best = summed.withColumn("rank", rank).where(F.col("rank") <= n)
+    return best.join(names.withColumnRenamed("number", "other"), "other").select("user_id", "title", "weight")
+
+
 def recommend(watched: DataFrame, popular: DataFrame, n: int = 10) -> DataFrame:
     """For each user ``n`` titles not watched yet: ``user_id``, ``rank`` and ``title``.
 
     Titles come by the weights with which they are near the user's own; ``popular`` (see ``popular_titles``) fills what is left.
     """
-    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
-    near = nearby_titles(watched).select("title", "near", part)
-    mine = watched.select("user_id", "title", F.pmod(F.hash("user_id"), F.lit(PARTS)).alias("part"))
-    likely = (mine.join(near, ["title", "part"]).select("user_id", F.inline("near")).groupBy("user_id", F.col("other").alias("title"))
-              .agg(F.sum("weight").alias("weight")).join(watched, ["user_id", "title"], "left_anti"))
     filling = popular.select("user_id", "title", (-F.col("rank")).cast("bigint").alias("weight"))
-    best = likely.unionByName(filling).groupBy("user_id", "title").agg(F.max("weight").alias("weight"))
+    best = likely_titles(watched, n).unionByName(filling).groupBy("user_id", "title").agg(F.max("weight").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("weight"), "title"))
     return best.select("user_id", rank.alias("rank"), "title").where(F.col("rank") <= n)
 
