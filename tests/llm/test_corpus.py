@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tracemalloc
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.conftest import data_dir
 from tvlens.llm import bagminhash, fingerprints, language, linking, mixing, neighbours, overlap, packing, passages, pii, urls, warc
-from tvlens.llm.words import WORD_PATTERN, chunks
+from tvlens.llm.words import WORD_PATTERN, chunks, joined
 
 WORD = re.compile(WORD_PATTERN)
 DOCS = "doc_id long, text string"
@@ -114,6 +115,42 @@ def test_packing_holds_every_token_once(spark):
             == pieces["offset"] + pieces["length"]).all()
 
 
+def test_each_word_of_a_large_vocabulary_is_tokenized_once(monkeypatch):
+    learned = []
+
+    def together(self, words):
+        learned.extend(words)
+        return [len(w) for w in words], np.ones(len(words), np.int64)
+
+    monkeypatch.setattr(packing.CachedTokenizer, "_together", together)
+    coder = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = [chr(97 + i) for i in range(26)]
+    distinct = ["".join(w) for w in product(letters, letters, letters, letters[:15], letters[:2])]  # 527,280
+    texts = [" ".join(distinct[i:i + 20_000]) for i in range(0, len(distinct), 20_000)]
+    for _ in range(2):
+        for data, ends in joined(texts):
+            assert (coder.encode(data, ends)[0] == 5).all()
+    assert len(learned) == len(distinct)
+
+
+def test_a_full_memory_of_words_starts_anew(monkeypatch):
+    monkeypatch.setattr(packing, "MOST_UNITS", 50)
+    coder = packing.CachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in [" ".join(words(seed, n)) + " It's DONE!! é" for seed, n in enumerate([5, 30, 30, 400, 20, 0, 45])]:
+        ids, ends = coder.encode(*next(joined([text])))
+        assert ids.tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids and ends.tolist() == [len(ids)]
+
+
+def test_numbers_of_hashes_that_share_a_cell():
+    hashes = np.array([k << 32 | low for low in (0, 1, 255) for k in range(20)], np.uint64)
+    numbers = packing.Numbering(len(hashes))
+    for part in np.split(hashes, 4):
+        assert (numbers.find(part) == -1).all()
+        numbers.add(part)
+    assert numbers.find(hashes[::-1]).tolist() == list(range(len(hashes)))[::-1]
+    assert numbers.find(hashes + np.uint64(1 << 40)).tolist() == [-1] * len(hashes)
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     key = packing.hilbert_key(grid, bits=3)

@@ -25,8 +25,8 @@ from tvlens.llm.words import find_words, joined, mix64
 from tvlens.session import cut_lineage
 
 DIMS, BITS, FEATURES = 3, 20, 4096
-#: Units whose tokens a worker remembers, a bound on its memory, and how many new ones are tokenized at once.
-MOST_UNITS, AT_ONCE = 500_000, 1000
+#: Units whose tokens a worker remembers, a bound on its memory (some 50 bytes for each), and how many new ones are tokenized at once.
+MOST_UNITS, AT_ONCE = 2_000_000, 200
 #: What the last token of a word ends with.
 WORD_END = "</w>"
 LETTERS, MARKS = np.isin(np.arange(256), list(range(97, 123))), np.isin(np.arange(256), list(b'.,;:!?()"-'))
@@ -81,6 +81,42 @@ def split_units(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np
     return np.insert(data, cuts, 32), text_ends + np.searchsorted(cuts, text_ends)
 
 
+class Numbering:
+    """Numbers distinct 64-bit hashes from 0 in the order in which they are added, up to ``most`` of them.
+
+    A table with open addressing in arrays, so that many hashes are looked up at once and each takes few bytes.
+    """
+
+    def __init__(self, most: int):
+        self.most, self.size = most, 0
+        self.hashes = np.empty(most, np.uint64)
+        self.cells = np.full(1 << (2 * most).bit_length(), -1, np.int32)
+        self.mask = np.uint64(len(self.cells) - 1)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 where it has none."""
+        at = hashes & self.mask
+        found = self.cells[at]
+        left = np.flatnonzero(found >= 0)
+        while len(left := left[self.hashes[found[left]] != hashes[left]]):
+            at[left] = at[left] + np.uint64(1) & self.mask
+            found[left] = self.cells[at[left]]
+            left = left[found[left] >= 0]
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number distinct hashes that have no number yet."""
+        numbers = np.arange(self.size, self.size + len(hashes), dtype=np.int32)
+        self.hashes[numbers] = hashes
+        self.size += len(hashes)
+        at = hashes & self.mask
+        while len(numbers):
+            free = self.cells[at] < 0
+            self.cells[at[free]] = numbers[free]
+            left = self.cells[at] != numbers  # the cell is another's
+            at, numbers = at[left] + np.uint64(1) & self.mask, numbers[left]
+
+
 class CachedTokenizer:
     """Token ids of texts, tokenizing a unit (a word or the punctuation next to it) only when it is first met.
 
@@ -98,10 +134,10 @@ class CachedTokenizer:
         self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.forget()
 
-    def forget(self) -> None:
-        """Drop all units."""
-        self.slots: dict[int, int] = {}
-        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def forget(self, room: int = 0) -> None:
+        """Drop all units and make room for ``MOST_UNITS``, or for more if so many come at once."""
+        self.units = Numbering(max(MOST_UNITS, room))
+        self.ids, self.starts = np.empty(1 << 20, np.uint32), np.zeros(self.units.most + 1, np.int64)
 
     def _together(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         """Ids of words of letters only, which are never split further, one after the other, and how many each has."""
@@ -114,30 +150,38 @@ class CachedTokenizer:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         return list(chain.from_iterable(coded)), np.array([len(c) for c in coded], np.int64)
 
-    def learn(self, units: list[str], hashes: list[int]) -> None:
+    def learn(self, units: list[str], hashes: np.ndarray) -> None:
         """Tokenize units that are new."""
         plain = np.array([u.isalpha() and u.lower().isalpha() for u in units])
-        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]).tolist()
-        words, others = [units[i] for i in order[:plain.sum()]], [units[i] for i in order[plain.sum():]]
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        units = [units[i] for i in order.tolist()]
+        words, others = units[:plain.sum()], units[plain.sum():]
         coded = [self._together(words[i:i + AT_ONCE]) for i in range(0, len(words), AT_ONCE)] + [self._apart(others)]
-        self.slots.update(zip((hashes[i] for i in order), range(len(self.slots), len(self.slots) + len(units)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids for ids, _ in coded), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate([n for _, n in coded]))])
+        ids = np.fromiter(chain.from_iterable(ids for ids, _ in coded), np.uint32)
+        first, start = self.units.size, self.starts[self.units.size]
+        self.units.add(hashes[order])
+        self.starts[first + 1:self.units.size + 1] = start + np.cumsum(np.concatenate([n for _, n in coded]))
+        if start + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:start], np.empty(start + 2 * len(ids), np.uint32)])
+        self.ids[start:start + len(ids)] = ids
 
     def encode(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk in one array, and where each text ends in it."""
         data, text_ends = split_units(data, text_ends)
         begins, ends, hashes = find_words(data)
         codes, distinct = pd.factorize(hashes)
-        if len(self.slots) > MOST_UNITS:
-            self.forget()
-        known = list(map(self.slots.get, keys := distinct.tolist()))
-        if new := [i for i, slot in enumerate(known) if slot is None]:
+        slots = self.units.find(distinct)
+        if self.units.size + np.count_nonzero(slots < 0) > self.units.most:
+            self.forget(len(distinct))
+            slots = self.units.find(distinct)
+        if len(new := np.flatnonzero(slots < 0)):
             first = np.empty(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes))[::-1]
-            self.learn([data[begins[i]:ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]], [keys[i] for i in new])
-            known = list(map(self.slots.get, keys))
-        slots = np.array(known, np.int64)[codes] if known else codes
+            raw, at = data.tobytes(), first[new]
+            found = b" ".join([raw[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist(), strict=True)])
+            self.learn(found.decode("utf-8", "replace").split(" "), distinct[new])
+            slots = self.units.find(distinct)
+        slots = slots[codes]
         starts = self.starts[slots]
         lengths = self.starts[slots + 1] - starts
         after = np.concatenate([[0], np.cumsum(lengths)])
